@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from caregrid.entities import ENTITIES, LINEAGE_COLUMNS, Entity, entity
 from caregrid.functions.calendar import utc_date
 from caregrid.functions.hashing import record_hash_expr
+from caregrid.plans.concurrent import run_all
 from caregrid.sources.feeds import list_deliveries, read_deliveries
 from caregrid.sources.tables import Warehouse
 
@@ -110,8 +111,8 @@ def bronze_load(
     to complete an interrupted load without doubling rows.
     """
     wh.create_namespaces([BRONZE])
-    counts = {f.name: load_feed(spark, wh, landing, f, batch_ids, now) for f in feeds}
-    return load_report(spark, counts)
+    loaded = run_all([(lambda f=f: load_feed(spark, wh, landing, f, batch_ids, now)) for f in feeds])
+    return load_report(spark, {f.name: n for f, n in zip(feeds, loaded)})
 
 
 def _fingerprint(df: DataFrame) -> tuple[int, int]:

@@ -19,6 +19,7 @@ from caregrid.plans import gold as G
 from caregrid.plans import marts as M
 from caregrid.plans import quality as Q
 from caregrid.plans import silver as S
+from caregrid.plans.concurrent import run_all
 from caregrid.plans.bronze import BRONZE, bronze_load, read_bronze
 from caregrid.sources.tables import LAYERS, Warehouse
 
@@ -38,6 +39,12 @@ def _count_report(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> Dat
     return spark.createDataFrame(list(counts), COUNT_SCHEMA)
 
 
+def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Row counts of stored tables (Parquet footers answer them), counted concurrently."""
+    names = list(tables)
+    return list(zip(names, run_all([tables[n].count for n in names])))
+
+
 # -- readers of stored layers ------------------------------------------------------
 
 
@@ -68,11 +75,15 @@ def silver_refresh(spark: SparkSession, wh: Warehouse, now: dt.datetime | None =
     wh.create_namespaces([SILVER])
     wh.overwrite(S.slv_patients(read_bronze(wh, PATIENTS), now), SILVER, PATIENTS.silver_table)
     patients = wh.read(SILVER, PATIENTS.silver_table)
-    for e in CHILD_ENTITIES:
-        wh.overwrite(S.slv_child(read_bronze(wh, e), patients, e), SILVER, e.silver_table)
+    run_all(
+        [
+            (lambda e=e: wh.overwrite(S.slv_child(read_bronze(wh, e), patients, e), SILVER, e.silver_table))
+            for e in CHILD_ENTITIES
+        ]
+    )
     silver = silver_tables(wh)
     wh.overwrite(Q.silver_quality_summary(silver), SILVER, "silver_quality_summary")
-    return _count_report(spark, [(e.name, silver[e.name].count()) for e in ENTITIES])
+    return _count_report(spark, _counts(silver))
 
 
 def _scratch(wh: Warehouse, layer: str, name: str):
@@ -98,25 +109,36 @@ def gold_refresh(
     """
     wh.create_namespaces([GOLD])
     patients = wh.read(SILVER, PATIENTS.silver_table)
-    wh.overwrite(G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient")
-    wh.overwrite(G.dim_date(spark, start, end), GOLD, "dim_date")
+    run_all(
+        [
+            lambda: wh.overwrite(
+                G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient"
+            ),
+            lambda: wh.overwrite(G.dim_date(spark, start, end), GOLD, "dim_date"),
+        ]
+    )
     dim = wh.read(GOLD, "dim_patient")
-    for e in FACT_ENTITIES:
-        wh.overwrite(G.fact(wh.read(SILVER, e.silver_table), dim, e), GOLD, e.fact)
-    gold = gold_tables(wh)
-    return _count_report(spark, [(t, gold[t].count()) for t in GOLD_TABLES])
+    run_all(
+        [
+            (lambda e=e: wh.overwrite(G.fact(wh.read(SILVER, e.silver_table), dim, e), GOLD, e.fact))
+            for e in FACT_ENTITIES
+        ]
+    )
+    return _count_report(spark, _counts(gold_tables(wh)))
 
 
 def analytics_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Replace the four marts from gold; returns ``table_name, records`` per mart."""
     wh.create_namespaces([ANALYTICS])
     gold = gold_tables(wh)
-    wh.overwrite(M.healthcare_kpis(gold), ANALYTICS, "healthcare_kpis")
-    wh.overwrite(M.monthly_encounters(gold["fact_encounter"], gold["dim_date"]), ANALYTICS, "monthly_encounters")
-    wh.overwrite(M.top_conditions(gold["fact_condition"]), ANALYTICS, "top_conditions")
-    wh.overwrite(M.top_medications(gold["fact_medication"]), ANALYTICS, "top_medications")
-    marts = mart_tables(wh)
-    return _count_report(spark, [(t, marts[t].count()) for t in MART_TABLES])
+    builds = {
+        "healthcare_kpis": lambda: M.healthcare_kpis(gold),
+        "monthly_encounters": lambda: M.monthly_encounters(gold["fact_encounter"], gold["dim_date"]),
+        "top_conditions": lambda: M.top_conditions(gold["fact_condition"]),
+        "top_medications": lambda: M.top_medications(gold["fact_medication"]),
+    }
+    run_all([(lambda t=t, b=b: wh.overwrite(b(), ANALYTICS, t)) for t, b in builds.items()])
+    return _count_report(spark, _counts(mart_tables(wh)))
 
 
 def warehouse_full_run(
@@ -137,16 +159,14 @@ def warehouse_full_run(
     gold_refresh(spark, wh, start, end)
     analytics_refresh(spark, wh)
 
-    counts: list[tuple[str, str, int]] = []
-    for e in ENTITIES:
-        counts.append((BRONZE, e.bronze_table, read_bronze(wh, e).count()))
-    for e in ENTITIES:
-        counts.append((SILVER, e.silver_table, wh.read(SILVER, e.silver_table).count()))
-    counts.append((SILVER, "silver_quality_summary", wh.read(SILVER, "silver_quality_summary").count()))
-    for t in GOLD_TABLES:
-        counts.append((GOLD, t, wh.read(GOLD, t).count()))
-    for t in MART_TABLES:
-        counts.append((ANALYTICS, t, wh.read(ANALYTICS, t).count()))
+    tables: list[tuple[str, str, DataFrame]] = []
+    tables += [(BRONZE, e.bronze_table, read_bronze(wh, e)) for e in ENTITIES]
+    tables += [(SILVER, e.silver_table, wh.read(SILVER, e.silver_table)) for e in ENTITIES]
+    tables.append((SILVER, "silver_quality_summary", wh.read(SILVER, "silver_quality_summary")))
+    tables += [(GOLD, t, wh.read(GOLD, t)) for t in GOLD_TABLES]
+    tables += [(ANALYTICS, t, wh.read(ANALYTICS, t)) for t in MART_TABLES]
+    sizes = run_all([df.count for _, _, df in tables])
+    counts = [(layer, name, n) for (layer, name, _), n in zip(tables, sizes)]
     schema = T.StructType(
         [
             T.StructField("layer", T.StringType()),
