@@ -35,19 +35,12 @@ LOAD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def bronze_rows(
-    spark: SparkSession,
-    landing: str,
-    feed: Entity,
-    batch_ids: Iterable[str] | None = None,
-    now: dt.datetime | None = None,
-    options: dict | None = None,
-) -> DataFrame:
-    """Typed rows of the chosen deliveries of one feed, in bronze's column order.
+def stamp_bronze(raw: DataFrame, feed: Entity, now: dt.datetime | None = None) -> DataFrame:
+    """Bronze rows from delivered rows carrying ``_delivery`` and ``_source_file``.
 
-    ``now`` pins the ingest time (the query's clock otherwise).
+    Adds the ingest time (``now``, or the query's clock), its UTC date, the
+    delivery label as ``_batch_id`` and the record hash; columns in bronze order.
     """
-    raw = read_deliveries(spark, landing, feed.name, feed.schema, batch_ids, options)
     ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     stamped = raw.withColumns(
         {
@@ -60,6 +53,19 @@ def bronze_rows(
     return stamped.select(*[F.col(f"`{c}`") for c in feed.raw_columns], *LINEAGE_COLUMNS)
 
 
+def bronze_rows(
+    spark: SparkSession,
+    landing: str,
+    feed: Entity,
+    batch_ids: Iterable[str] | None = None,
+    now: dt.datetime | None = None,
+    options: dict | None = None,
+) -> DataFrame:
+    """Typed rows of the chosen deliveries of one feed, in bronze's column order."""
+    raw = read_deliveries(spark, landing, feed.name, feed.schema, batch_ids, options)
+    return stamp_bronze(raw, feed, now)
+
+
 def read_bronze(wh: Warehouse, feed: Entity | str) -> DataFrame:
     """The bronze table of a feed (empty when nothing was loaded yet)."""
     spec = entity(feed) if isinstance(feed, str) else feed
