@@ -116,6 +116,11 @@ class Warehouse:
         P.write_text(self.spark, P.join_path(base, _POINTER), version)
         self._register_version(layer, name, path)
 
+    def materialize_query(self, sql: str, layer: str, name: str) -> DataFrame:
+        """Store the result of a Spark SQL query as a table, replacing data and schema; return it."""
+        self.overwrite(self.spark.sql(sql), layer, name)
+        return self.read(layer, name)
+
     def read(self, layer: str, name: str) -> DataFrame:
         """Current version of a replaced table."""
         version = self.current_version(layer, name)
