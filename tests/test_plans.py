@@ -62,3 +62,38 @@ def test_filters_reach_the_parquet_scan(spark, workdir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(patient)]" in plan and "ReadSchema: struct<id:string,patient:string>" in plan
 
+
+
+def test_hot_patient_is_split_across_tasks_in_fact_joins(spark):
+    """With broadcasting off (as for a dimension too large to broadcast), the fact join
+    splits the partition of a patient holding most rows instead of giving it to one task."""
+    from caregrid.operators import lookup_surrogate_key
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = spark.range(0, 20000).selectExpr(
+            "CASE WHEN id % 3 = 0 THEN CAST(id % 50 AS STRING) ELSE 'hot' END AS patient_id", "id AS v")
+        dim = spark.range(0, 50).selectExpr("CAST(id AS STRING) AS patient_id", "CAST(id AS INT) AS patient_key") \
+            .union(spark.createDataFrame([("hot", 99)], "patient_id string, patient_key int"))
+        joined = lookup_surrogate_key(facts, dim)
+        assert len(joined.collect()) == 20000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan
+        assert "skew=true" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
