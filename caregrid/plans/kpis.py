@@ -11,6 +11,8 @@ counts them).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +198,7 @@ PATIENT_360_KINDS = (
 )
 
 
-def patient_360(dim_patient: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+def patient_360(dim_patient: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per patient: rows in each fact, total claim cost, first and last encounter time.
 
     The six facts are narrowed to ``patient_key`` plus one indicator column
@@ -247,7 +249,7 @@ CALENDAR_FACTS = (
 )
 
 
-def calendar_gap_report(facts: dict[str, DataFrame], start, end) -> DataFrame:
+def calendar_gap_report(facts: Mapping[str, DataFrame], start, end) -> DataFrame:
     """Per dated fact: rows with a NULL time, before, after and inside the calendar bounds."""
     frames = []
     for table, column in CALENDAR_FACTS:

@@ -6,6 +6,8 @@ A stored table keeps no row order, so the readers below sort when they read.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ KPI_NAMES = (
 )
 
 
-def healthcare_kpis(gold: dict[str, DataFrame]) -> DataFrame:
+def healthcare_kpis(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Seven named headline figures as ``kpi_name, kpi_value`` (double).
 
     Counts of the patient dimension and five facts, and the exact total claim

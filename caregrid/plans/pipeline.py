@@ -9,7 +9,7 @@ the query lineage) and returns its row counts.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,7 +39,7 @@ def _count_report(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> Dat
     return spark.createDataFrame(list(counts), COUNT_SCHEMA)
 
 
-def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+def _counts(tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
     """Row counts of stored tables (Parquet footers answer them), counted concurrently."""
     names = list(tables)
     return list(zip(names, run_all([tables[n].count for n in names])))
@@ -48,20 +48,42 @@ def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
 # -- readers of stored layers ------------------------------------------------------
 
 
-def bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {e.name: read_bronze(wh, e) for e in ENTITIES}
+class Tables(Mapping[str, DataFrame]):
+    """The tables of one layer by name, each opened on first access."""
 
+    def __init__(self, names: Sequence[str], open_table: Callable[[str], DataFrame]):
+        self._names = tuple(names)
+        self._open = open_table
+        self._frames: dict[str, DataFrame] = {}
 
-def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {e.name: wh.read(SILVER, e.silver_table) for e in ENTITIES}
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = self._open(name)
+        return self._frames[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
 
-def gold_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: wh.read(GOLD, t) for t in GOLD_TABLES}
+    def __len__(self) -> int:
+        return len(self._names)
 
 
-def mart_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: wh.read(ANALYTICS, t) for t in MART_TABLES}
+def bronze_tables(wh: Warehouse) -> Tables:
+    return Tables([e.name for e in ENTITIES], lambda n: read_bronze(wh, n))
+
+
+def silver_tables(wh: Warehouse) -> Tables:
+    return Tables([e.name for e in ENTITIES], lambda n: wh.read(SILVER, f"slv_{n}"))
+
+
+def gold_tables(wh: Warehouse) -> Tables:
+    return Tables(GOLD_TABLES, lambda t: wh.read(GOLD, t))
+
+
+def mart_tables(wh: Warehouse) -> Tables:
+    return Tables(MART_TABLES, lambda t: wh.read(ANALYTICS, t))
 
 
 # -- layer jobs ----------------------------------------------------------------------

@@ -42,6 +42,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.register = register
+        # A written version never changes, so the DataFrame reading it can be reused.
+        self._opened: dict[str, DataFrame] = {}
 
     # -- naming ---------------------------------------------------------------
 
@@ -126,7 +128,10 @@ class Warehouse:
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been written under {self.root}")
-        return self.spark.read.parquet(P.join_path(self.table_path(layer, name), version))
+        path = P.join_path(self.table_path(layer, name), version)
+        if path not in self._opened:
+            self._opened[path] = self.spark.read.parquet(path)
+        return self._opened[path]
 
     # -- catalog ----------------------------------------------------------------
 
