@@ -10,7 +10,7 @@ recipe per feed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -58,7 +58,6 @@ class Entity:
     fact_columns: tuple[str, ...] = ()
     #: Time column of the fact that the calendar places.
     fact_time: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def bronze_table(self) -> str:

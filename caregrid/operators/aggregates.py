@@ -22,25 +22,27 @@ def _q(name: str) -> Column:
 def dedupe_by_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[Column] | None = None,
+    order_by: Sequence[Column] = (),
+    ordered: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key.
+    """One row per key: the first in ``order_by`` (naming columns ``ordered``).
 
-    With ``order_by`` the survivor is the first row in that order; rows that tie
-    on it are told apart by every remaining column, so the survivor never depends
-    on partitioning. Spark evaluates the rank filter with a per-task group limit
-    before the shuffle.
+    Rows that tie on the order are told apart by every remaining column
+    ascending, so the survivor never depends on partitioning or arrival order.
+    Spark evaluates the rank filter with a per-task group limit before the
+    shuffle, so a key's rows are reduced to one per task before they move.
     """
-    if order_by is None:
-        return df.dropDuplicates(list(keys))
-    rest = [F.asc_nulls_first(_q(c)) for c in df.columns if c not in keys]
+    skip = set(keys) | set(ordered)
+    rest = [F.asc_nulls_first(_q(c)) for c in df.columns if c not in skip]
     w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order_by, *rest)
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def newest_version(df: DataFrame, key: str) -> DataFrame:
     """Newest delivered version of each id: greatest ``_batch_id``, then smallest ``_record_hash``."""
-    return dedupe_by_key(df, [key], [F.col("_batch_id").desc(), F.col("_record_hash").asc()])
+    return dedupe_by_key(
+        df, [key], [F.col("_batch_id").desc(), F.col("_record_hash").asc()], ("_batch_id", "_record_hash")
+    )
 
 
 def count_rows(df: DataFrame, alias: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caregrid.entities import FACT_ENTITIES
 from caregrid.functions.calendar import utc_date
 from caregrid.functions.money import exact_sum, round_money
 from caregrid.operators.aggregates import count_by, count_rows, summarize_by, total_and_average
@@ -239,14 +240,7 @@ def patient_360(dim_patient: DataFrame, facts: Mapping[str, DataFrame]) -> DataF
 
 
 #: Dated facts and the time column the calendar places them by.
-CALENDAR_FACTS = (
-    ("fact_encounter", "start_datetime"),
-    ("fact_condition", "condition_start_date"),
-    ("fact_medication", "medication_start_datetime"),
-    ("fact_observation", "observation_datetime"),
-    ("fact_procedure", "procedure_start_datetime"),
-    ("fact_immunization", "immunization_datetime"),
-)
+CALENDAR_FACTS = tuple((e.fact, e.fact_time) for e in FACT_ENTITIES)
 
 
 def calendar_gap_report(facts: Mapping[str, DataFrame], start, end) -> DataFrame:
