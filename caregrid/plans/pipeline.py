@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregrid.entities import CHILD_ENTITIES, ENTITIES, FACT_ENTITIES, PATIENTS
@@ -89,13 +90,18 @@ def mart_tables(wh: Warehouse) -> Tables:
 # -- layer jobs ----------------------------------------------------------------------
 
 
-def silver_refresh(spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
+def silver_refresh(
+    spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None, rebuild_patients: bool = True
+) -> DataFrame:
     """Rebuild the nine silver tables from bronze, patients first, then the quality summary.
 
+    With ``rebuild_patients=False`` the stored silver patients (for instance
+    after a merge) are kept and only the other tables are rebuilt against them.
     Returns ``table_name, records`` per silver table.
     """
     wh.create_namespaces([SILVER])
-    wh.overwrite(S.slv_patients(read_bronze(wh, PATIENTS), now), SILVER, PATIENTS.silver_table)
+    if rebuild_patients:
+        wh.overwrite(S.slv_patients(read_bronze(wh, PATIENTS), now), SILVER, PATIENTS.silver_table)
     patients = wh.read(SILVER, PATIENTS.silver_table)
     run_all(
         [
@@ -108,6 +114,25 @@ def silver_refresh(spark: SparkSession, wh: Warehouse, now: dt.datetime | None =
     return _count_report(spark, _counts(silver))
 
 
+def merge_patients_delivery(
+    spark: SparkSession, wh: Warehouse, batch_id: str, now: dt.datetime | None = None
+) -> DataFrame:
+    """Merge one newer patients delivery (already in bronze) into silver, then rebuild what depends on it.
+
+    The delivery's versions replace stored patients and new ids are added. A
+    merge only adds or updates ids, so child rows that named a then-unknown
+    patient may now be valid: the other silver tables are rebuilt against the
+    merged patients, and the patient dimension (whose keys renumber) and every
+    fact are rebuilt after them. Returns the merged silver patients.
+    """
+    batch = read_bronze(wh, PATIENTS).where(F.col("_batch_id") == F.lit(batch_id))
+    merged = S.upsert_patients(wh.read(SILVER, PATIENTS.silver_table), batch, now)
+    wh.overwrite(merged, SILVER, PATIENTS.silver_table)
+    silver_refresh(spark, wh, now, rebuild_patients=False)
+    gold_refresh(spark, wh)
+    return wh.read(SILVER, PATIENTS.silver_table)
+
+
 def _scratch(wh: Warehouse, layer: str, name: str):
     """Persist a DataFrame as an unregistered work table and return it read back."""
 

@@ -139,3 +139,25 @@ def test_resume_after_partial_load_loads_each_row_once(spark, workdir):
     assert enc.where("_batch_id = 'b2'").count() == 2 and enc.where("_batch_id = 'b1'").count() == 6
     again = {r.table_name: r.records for r in B.resume_bronze_load(spark, wh, landing, "b2").collect()}
     assert again == report
+
+
+def test_merging_a_patients_delivery_equals_a_full_rebuild_downstream(spark, workdir):
+    from caregrid.plans import pipeline as PL
+
+    _, wh, _ = _build(spark, workdir)
+    brz = B.read_bronze(wh, PATIENTS)
+    wh.overwrite(S.slv_patients(brz.where("_batch_id = 'b1'"), NOW), "silver", "slv_patients")
+    PL.silver_refresh(spark, wh, NOW, rebuild_patients=False)
+    PL.gold_refresh(spark, wh)
+    merged = PL.merge_patients_delivery(spark, wh, "b2", NOW)
+
+    full = Warehouse(spark, f"{workdir}/full", prefix="t_full")
+    B.bronze_load(spark, full, f"{workdir}/landing", now=NOW)
+    PL.silver_refresh(spark, full, NOW)
+    PL.gold_refresh(spark, full)
+    lineage = ["_source_file", "_ingest_timestamp", "silver_processed_timestamp"]
+    want = full.read("silver", "slv_patients").drop(*lineage)
+    assert merged.drop(*lineage).exceptAll(want).count() == 0 and want.exceptAll(merged.drop(*lineage)).count() == 0
+    for t in ("dim_patient", "fact_encounter", "fact_condition"):
+        a, b = wh.read("gold", t), full.read("gold", t)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
