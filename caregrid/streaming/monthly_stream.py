@@ -1,43 +1,52 @@
 """Monthly encounter counts and claim costs kept current as encounter deliveries stream in.
 
-Each micro-batch of delivered encounter rows is cleaned by the silver rules
-and merged into a table holding the newest version of every encounter id
-(greatest ``_batch_id``, then smallest ``_record_hash``). For every encounter
-id the micro-batch touches, the month totals receive minus the contribution
-of its previous version and plus that of its newest one, so a resend moves an
-encounter between months or removes it, and a late row updates an old month.
-A version contributes one encounter, its exact decimal cost and one costed
-row to the UTC calendar month of its start, if its patient is a silver patient
-and the day is in the calendar. Totals are additive, so only the touched ids
-and the (small) month table are rewritten per micro-batch, never a rescan of
-every delivery.
-
-Every micro-batch writes its state to a folder of its own epoch, computed from
-the last committed epoch before it. A micro-batch that Spark replays after a
-failure therefore recomputes the same result, and a restart continues from
-the source's checkpoint.
+Delivered encounter rows are cleaned by the silver rules (id and patient
+present), flagged with whether their patient is a silver patient (a
+stream-static join), and placed on the UTC calendar month of their start.
+A stateful operator keyed by encounter id keeps each encounter's current
+version (greatest ``_batch_id``, then smallest ``_record_hash``, then the
+remaining columns) in Spark's state store. When a micro-batch brings a newer
+version, the operator emits minus the old version's contribution and plus the
+new one's; a contribution is one encounter, its cost and one costed row in the
+version's month, and nothing when its patient is unknown or its day is outside
+the calendar. So a resend moves an encounter between months or removes it, and
+a late row updates an old month. Only the keys a micro-batch touches are read
+or written, whatever the number of encounters seen before.
+
+The signed deltas are summed per month in each micro-batch and added to the
+month totals, an exact decimal table that is small (one row per month). The
+totals of every micro-batch are written to a folder of their own epoch,
+computed from the last committed epoch before it, so a micro-batch that Spark
+replays after a failure recomputes the same result.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from caregrid.entities import ENCOUNTERS
+from caregrid.functions.calendar import utc_date
 from caregrid.functions.money import MONEY, round_money
-from caregrid.operators.aggregates import newest_version
-from caregrid.operators.joins import join_calendar
+from caregrid.operators.transforms import require_not_null, standardize_text
 from caregrid.plans.bronze import stamp_bronze
-from caregrid.plans.silver import clean_child
+from caregrid.plans.gold import CALENDAR_END, CALENDAR_START
+from caregrid.plans.silver import conform, text_rules
 from caregrid.sources import paths as P
 from caregrid.streaming.bronze_stream import read_feed_stream
 
 _EPOCH = "epoch-"
 _DONE = "_COMMITTED"
 
+#: Columns that break ties between versions of one delivery and hash, in order.
+TIE_COLUMNS = [c for c in ENCOUNTERS.silver_columns if c != "encounter_id"]
+
 MONTH_STATE = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -48,18 +57,96 @@ MONTH_STATE = T.StructType(
     ]
 )
 
+DELTA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("sign", T.IntegerType()),
+        T.StructField("cost", T.DoubleType()),
+    ]
+)
+
+
+def _version_schema() -> T.StructType:
+    types = ENCOUNTERS.silver_types
+    fields = [T.StructField("_batch_id", T.StringType()), T.StructField("_record_hash", T.StringType())]
+    fields += [T.StructField(c, types[c]) for c in TIE_COLUMNS]
+    fields += [T.StructField("__year", T.IntegerType()), T.StructField("__month", T.IntegerType())]
+    return T.StructType(fields)
+
+
+#: State kept per encounter id: its current version and the month it counts in.
+VERSION = _version_schema()
+VERSION_COLUMNS = [f.name for f in VERSION.fields]
+_COST = 2 + TIE_COLUMNS.index("total_claim_cost")
 
-class MonthlyEncounterState:
-    """Epoch-versioned state of the stream under ``root``: encounter versions and month totals."""
 
-    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, dim_date: DataFrame):
+def prepare_versions(
+    rows: DataFrame, patients: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Cleaned encounter versions with the month they count in (NULL when they do not count)."""
+    cleaned = standardize_text(
+        require_not_null(conform(rows, ENCOUNTERS), ENCOUNTERS.required), text_rules(ENCOUNTERS)
+    )
+    known = patients.select(F.col("patient_id").alias("__pid"), F.lit(True).alias("__known"))
+    flagged = cleaned.join(known, cleaned["patient_id"] == known["__pid"], "left")
+    day = utc_date(F.col("start_datetime"))
+    counts = F.col("__known").isNotNull() & day.between(F.lit(start), F.lit(end))
+    return flagged.select(
+        "encounter_id",
+        *[c for c in VERSION_COLUMNS if not c.startswith("__")],
+        F.when(counts, F.year(day)).cast("int").alias("__year"),
+        F.when(counts, F.month(day)).cast("int").alias("__month"),
+    )
+
+
+def _clean(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+
+
+def _order_key(version: tuple) -> tuple:
+    """Greatest batch first, then smallest hash, then the other columns ascending with NULL first."""
+    batch, rhash, *rest = version[: 2 + len(TIE_COLUMNS)]
+    inverted = tuple(-ord(ch) for ch in batch) + (1,)
+    return (inverted, rhash, tuple((v is not None, v if v is not None else 0) for v in rest))
+
+
+def _contribution(version: tuple, sign: int) -> list[tuple]:
+    year, month = version[-2], version[-1]
+    if year is None:
+        return []
+    return [(int(year), int(month), sign, version[_COST])]
+
+
+def _track_versions(key, batches, state):
+    """Keep one encounter's newest version; emit the change of its month contribution."""
+    candidates = [
+        tuple(_clean(v) for v in rec)
+        for pdf in batches
+        for rec in pdf[VERSION_COLUMNS].itertuples(index=False, name=None)
+    ]
+    old = tuple(_clean(v) for v in state.get) if state.exists else None
+    if old is not None:
+        candidates.append(old)
+    winner = min(candidates, key=_order_key)
+    out: list[tuple] = []
+    if old is None or _order_key(winner) != _order_key(old):
+        if old is not None:
+            out += _contribution(old, -1)
+        out += _contribution(winner, 1)
+        state.update(winner)
+    if out:
+        yield pd.DataFrame(out, columns=["year", "month", "sign", "cost"])
+
+
+class MonthlyEncounterTotals:
+    """Epoch-versioned month totals under ``root``, updated from signed deltas."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.patient_ids = patients.select("patient_id")
-        self.dim_date = dim_date
-        self.version_columns = [c for c in ENCOUNTERS.silver_columns] + ["_batch_id", "_record_hash"]
-
-    # -- storage ---------------------------------------------------------------
 
     def _dir(self, epoch: int) -> str:
         return P.join_path(self.root, f"{_EPOCH}{epoch:09d}")
@@ -75,48 +162,23 @@ class MonthlyEncounterState:
         done = [e for e in self.committed_epochs() if epoch is None or e < epoch]
         return done[-1] if done else None
 
-    def _read(self, epoch: int | None, part: str, schema: T.StructType) -> DataFrame:
+    def _read(self, epoch: int | None) -> DataFrame:
         if epoch is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(P.join_path(self._dir(epoch), part))
-
-    def _versions_schema(self) -> T.StructType:
-        types = ENCOUNTERS.silver_types
-        fields = [T.StructField(c, types[c]) for c in ENCOUNTERS.silver_columns]
-        return T.StructType(fields + [T.StructField("_batch_id", T.StringType()), T.StructField("_record_hash", T.StringType())])
+            return self.spark.createDataFrame([], MONTH_STATE)
+        return self.spark.read.schema(MONTH_STATE).parquet(self._dir(epoch))
 
-    # -- the update ------------------------------------------------------------------
-
-    def contributions(self, versions: DataFrame, sign: int) -> DataFrame:
-        """Signed month contributions of encounter versions of known patients inside the calendar."""
-        known = versions.join(self.patient_ids, "patient_id", "left_semi")
-        placed = join_calendar(known, self.dim_date, "start_datetime")
-        return placed.select(
+    def apply(self, deltas: DataFrame, epoch: int) -> None:
+        """Add one micro-batch of signed deltas as epoch ``epoch``."""
+        signed = deltas.select(
             "year",
             "month",
-            F.lit(sign).cast("long").alias("total_encounters"),
-            (F.col("total_claim_cost").cast(MONEY) * F.lit(sign)).cast(T.DecimalType(38, 8)).alias("cost_sum"),
-            F.when(F.col("total_claim_cost").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("costed"),
+            F.col("sign").cast("long").alias("total_encounters"),
+            (F.col("cost").cast(MONEY) * F.col("sign")).cast(T.DecimalType(38, 8)).alias("cost_sum"),
+            F.when(F.col("cost").isNotNull(), F.col("sign")).otherwise(F.lit(0)).cast("long").alias("costed"),
         )
-
-    def apply(self, delivered: DataFrame, epoch: int) -> None:
-        """Merge one micro-batch of bronze-stamped encounter rows as epoch ``epoch``."""
-        prior = self._latest_before(epoch)
-        old_versions = self._read(prior, "versions", self._versions_schema())
-        old_months = self._read(prior, "months", MONTH_STATE)
-
-        # The micro-batch feeds several jobs below; caching it once keeps the
-        # source files from being read and parsed again for each of them.
-        delivered = delivered.persist(StorageLevel.MEMORY_AND_DISK)
-        cleaned = clean_child(delivered, ENCOUNTERS).select(*self.version_columns)
-        touched_ids = cleaned.select("encounter_id").distinct()
-        old_touched = old_versions.join(touched_ids, "encounter_id", "left_semi")
-        winners = newest_version(old_touched.unionByName(cleaned), "encounter_id").select(*self.version_columns)
-        versions = old_versions.join(touched_ids, "encounter_id", "left_anti").unionByName(winners)
-
-        deltas = self.contributions(old_touched, -1).unionByName(self.contributions(winners, 1))
         months = (
-            old_months.unionByName(deltas)
+            self._read(self._latest_before(epoch))
+            .unionByName(signed)
             .groupBy("year", "month")
             .agg(
                 F.sum("total_encounters").alias("total_encounters"),
@@ -125,15 +187,12 @@ class MonthlyEncounterState:
             )
             .where(F.col("total_encounters") > 0)
         )
-        out = self._dir(epoch)
-        versions.write.mode("overwrite").parquet(P.join_path(out, "versions"))
-        months.write.mode("overwrite").parquet(P.join_path(out, "months"))
-        P.write_text(self.spark, P.join_path(out, _DONE), str(epoch))
-        delivered.unpersist()
+        months.write.mode("overwrite").parquet(self._dir(epoch))
+        P.write_text(self.spark, P.join_path(self._dir(epoch), _DONE), str(epoch))
 
     def monthly(self) -> DataFrame:
         """The current month totals in the layout of the monthly encounters mart."""
-        months = self._read(self._latest_before(None), "months", MONTH_STATE)
+        months = self._read(self._latest_before(None))
         first_day = F.make_date(F.col("year"), F.col("month"), F.lit(1))
         return months.select(
             "year",
@@ -147,17 +206,24 @@ class MonthlyEncounterState:
 
 def start_monthly_encounter_stream(
     spark: SparkSession,
-    state: MonthlyEncounterState,
+    totals: MonthlyEncounterTotals,
+    patients: DataFrame,
     arrivals: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the encounter files arriving under ``arrivals``."""
+    """Start the stream over the encounter files arriving under ``arrivals``; state lives in ``checkpoint``."""
     rows = stamp_bronze(read_feed_stream(spark, arrivals, ENCOUNTERS, max_files_per_trigger), ENCOUNTERS)
-    writer = rows.writeStream.foreachBatch(lambda df, epoch: state.apply(df, int(epoch))).option(
-        "checkpointLocation", checkpoint
+    versions = prepare_versions(rows, patients)
+    deltas = versions.groupBy("encounter_id").applyInPandasWithState(
+        _track_versions, DELTA, VERSION, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = (
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(lambda df, epoch: totals.apply(df, int(epoch)))
+        .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
