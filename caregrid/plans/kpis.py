@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from caregrid.entities import FACT_ENTITIES
 from caregrid.functions.calendar import utc_date
-from caregrid.functions.money import exact_sum, round_money
+from caregrid.functions.money import MONEY, exact_sum, round_money
 from caregrid.operators.aggregates import count_by, count_rows, summarize_by, total_and_average
 from caregrid.operators.joins import join_calendar
 from caregrid.operators.ordering import top_k
@@ -262,3 +262,63 @@ def calendar_gap_report(facts: Mapping[str, DataFrame], start, end) -> DataFrame
             )
         )
     return union_labeled(frames, "table_name")
+
+
+def payer_cost_share(fact_encounter: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per payer and calendar year: encounters, claim cost, payer coverage and the patients' share.
+
+    All money is exact: the share is total claim cost minus payer coverage over
+    the encounters that have both values, in cents.
+    """
+    placed = join_calendar(fact_encounter, dim_date, "start_datetime")
+    both = F.col("total_claim_cost").isNotNull() & F.col("payer_coverage").isNotNull()
+    share = F.when(both, F.col("total_claim_cost").cast(MONEY) - F.col("payer_coverage").cast(MONEY))
+    out = placed.groupBy("payer_id", "year").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        round_money(exact_sum(F.col("total_claim_cost"))).alias("total_claim_cost"),
+        round_money(exact_sum(F.col("payer_coverage"))).alias("payer_coverage"),
+        round_money(F.sum(share)).alias("patient_share"),
+    )
+    return out.orderBy(F.col("payer_id").asc_nulls_last(), "year")
+
+
+def provider_utilization(fact_encounter: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per provider and calendar month: encounters, distinct patients (exact) and total claim cost.
+
+    Distinct patients are counted exactly with a two-level aggregation:
+    (provider, month, patient) pairs are deduplicated map-side first, so the
+    very active patient adds one pair per task, not one row per visit.
+    """
+    placed = join_calendar(fact_encounter, dim_date, "start_datetime")
+    per_patient = placed.groupBy("provider_id", "year", "month", "patient_id").agg(
+        F.count(F.lit(1)).alias("__n"), exact_sum(F.col("total_claim_cost")).alias("__cost")
+    )
+    out = per_patient.groupBy("provider_id", "year", "month").agg(
+        F.sum("__n").alias("encounters"),
+        F.count(F.lit(1)).alias("patients"),
+        round_money(F.sum("__cost")).alias("total_claim_cost"),
+    )
+    return out.orderBy(F.col("provider_id").asc_nulls_last(), "year", "month")
+
+
+#: Exact type of a parsed numeric observation value.
+MEASURE = T.DecimalType(30, 6)
+
+
+def observation_numeric_profile(fact_observation: DataFrame) -> DataFrame:
+    """Per observation code and units of numeric observations: rows, parsed values, min, max, exact mean.
+
+    Values stay text in the warehouse; here those of rows typed ``numeric`` are
+    parsed as exact decimals, and text that does not parse is counted but not
+    averaged. The mean is rounded half away from zero to 4 decimals.
+    """
+    numeric = fact_observation.where(F.col("value_type") == F.lit("numeric"))
+    parsed = numeric.withColumn("__v", F.expr(f"try_cast(trim(observation_value) AS {MEASURE.simpleString()})"))
+    out = parsed.groupBy("observation_code", "units").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count("__v").alias("parsed_values"),
+        F.min("__v").cast("double").alias("min_value"),
+        F.max("__v").cast("double").alias("max_value"),
+        F.round(F.avg("__v"), 4).cast("double").alias("mean_value"),
+    )
+    return out.orderBy(F.col("observation_code").asc_nulls_last(), F.col("units").asc_nulls_last())
