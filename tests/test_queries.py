@@ -99,3 +99,25 @@ def test_quantiles_and_distinct_estimates(spark):
     assert q["none"].costed == 0 and q["none"].p50 is None
     est = K.approx_distinct_patients_by_month(fe, G.dim_date(spark)).collect()
     assert [(r.year, r.month) for r in est] == [(2015, 1)] and abs(est[0].patients - 37) <= 37 * 0.05
+
+
+def test_numeric_profile_parses_exactly_and_counts_unparsed(spark):
+    obs = spark.createDataFrame(
+        [("c", "mg", "numeric", " 12.5"), ("c", "mg", "numeric", "7.5"), ("c", "mg", "numeric", "not recorded"),
+         ("c", "mg", "text", "9"), ("d", None, "numeric", None)],
+        "observation_code string, units string, value_type string, observation_value string")
+    got = {r.observation_code: tuple(r)[2:] for r in K.observation_numeric_profile(obs).collect()}
+    assert got == {"c": (3, 2, 7.5, 12.5, 10.0), "d": (1, 0, None, None, None)}
+
+
+def test_payer_share_and_provider_patients(spark):
+    rows = [("e1", 1, "hot", dt.datetime(2015, 1, 2, tzinfo=UTC), 10.00, 4.00, "pay", "prov"),
+            ("e2", 1, "hot", dt.datetime(2015, 1, 3, tzinfo=UTC), 10.01, None, "pay", "prov"),
+            ("e3", 2, "p2", dt.datetime(2015, 1, 4, tzinfo=UTC), None, 1.00, "pay", "prov")]
+    fe = spark.createDataFrame(rows, "encounter_id string, patient_key int, patient_id string, start_datetime timestamp, "
+                                     "total_claim_cost double, payer_coverage double, payer_id string, provider_id string")
+    dd = G.dim_date(spark)
+    share = K.payer_cost_share(fe, dd).first()
+    assert tuple(share) == ("pay", 2015, 3, 20.01, 5.0, 6.0)
+    util = K.provider_utilization(fe, dd).first()
+    assert tuple(util) == ("prov", 2015, 1, 3, 2, 20.01)
