@@ -23,8 +23,10 @@ replays after a failure recomputes the same result.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,10 @@ from caregrid.streaming.bronze_stream import read_feed_stream
 _EPOCH = "epoch-"
 _DONE = "_COMMITTED"
 
+# The per-encounter function runs in Python workers. Shipping this module's
+# functions by value means executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Columns that break ties between versions of one delivery and hash, in order.
 TIE_COLUMNS = [c for c in ENCOUNTERS.silver_columns if c != "encounter_id"]
 
@@ -101,9 +107,14 @@ def prepare_versions(
 
 
 def _clean(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
+    """A plain Python value: NULLs (None, NaN, NaT) become None, pandas timestamps datetimes."""
+    if v is None or v is pd.NaT:
         return None
-    return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+    if isinstance(v, float):
+        return None if v != v else v
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
 
 
 def _order_key(version: tuple) -> tuple:
@@ -113,32 +124,35 @@ def _order_key(version: tuple) -> tuple:
     return (inverted, rhash, tuple((v is not None, v if v is not None else 0) for v in rest))
 
 
-def _contribution(version: tuple, sign: int) -> list[tuple]:
+def _as_state(version: tuple) -> tuple:
+    """The version with its month fields as ints, as the state schema stores them."""
     year, month = version[-2], version[-1]
-    if year is None:
-        return []
-    return [(int(year), int(month), sign, version[_COST])]
+    return version[:-2] + (None if year is None else int(year), None if month is None else int(month))
 
 
 def _track_versions(key, batches, state):
     """Keep one encounter's newest version; emit the change of its month contribution."""
-    candidates = [
-        tuple(_clean(v) for v in rec)
-        for pdf in batches
-        for rec in pdf[VERSION_COLUMNS].itertuples(index=False, name=None)
-    ]
-    old = tuple(_clean(v) for v in state.get) if state.exists else None
+    candidates = []
+    for pdf in batches:
+        positions = [pdf.columns.get_loc(c) for c in VERSION_COLUMNS]
+        for rec in pdf.to_numpy(dtype=object).tolist():
+            candidates.append(_as_state(tuple(_clean(rec[i]) for i in positions)))
+    old = _as_state(tuple(_clean(v) for v in state.get)) if state.exists else None
     if old is not None:
         candidates.append(old)
     winner = min(candidates, key=_order_key)
-    out: list[tuple] = []
-    if old is None or _order_key(winner) != _order_key(old):
-        if old is not None:
-            out += _contribution(old, -1)
-        out += _contribution(winner, 1)
-        state.update(winner)
-    if out:
-        yield pd.DataFrame(out, columns=["year", "month", "sign", "cost"])
+    if old is not None and _order_key(winner) == _order_key(old):
+        return
+    state.update(winner)
+    year, month, sign, cost = [], [], [], []
+    for version, change in ((old, -1), (winner, 1)):
+        if version is not None and version[-2] is not None:
+            year.append(version[-2])
+            month.append(version[-1])
+            sign.append(change)
+            cost.append(version[_COST])
+    if sign:
+        yield pd.DataFrame({"year": year, "month": month, "sign": sign, "cost": cost})
 
 
 class MonthlyEncounterTotals:
