@@ -322,3 +322,18 @@ def observation_numeric_profile(fact_observation: DataFrame) -> DataFrame:
         F.round(F.avg("__v"), 4).cast("double").alias("mean_value"),
     )
     return out.orderBy(F.col("observation_code").asc_nulls_last(), F.col("units").asc_nulls_last())
+
+
+def medication_cost_by_year(fact_medication: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per medication code and calendar year of the prescription start: prescriptions, dispenses, exact total cost.
+
+    Dispenses and costs are exact decimal sums rounded half away from zero to 2
+    decimals; prescriptions outside the calendar drop out.
+    """
+    placed = join_calendar(fact_medication, dim_date, "medication_start_datetime")
+    out = placed.groupBy("medication_code", "year").agg(
+        F.count(F.lit(1)).alias("prescriptions"),
+        round_money(exact_sum(F.col("dispenses"))).alias("dispenses"),
+        round_money(exact_sum(F.col("total_cost"))).alias("total_cost"),
+    )
+    return out.orderBy(F.col("medication_code").asc_nulls_last(), "year")
