@@ -148,20 +148,20 @@ def resume_bronze_load(
     Returns ``table_name, _batch_id, records`` = bronze rows of the delivery afterwards.
     """
     wh.create_namespaces([BRONZE])
-    counts: dict[str, dict[str, int]] = {}
-    for feed in feeds:
-        present = batch_id in list_deliveries(spark, landing, feed.name)
+
+    def resume(feed: Entity) -> int:
         stored = read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id))
         stored_print = _fingerprint(stored)
-        if not present:
-            counts[feed.name] = {batch_id: stored_print[0]}
-            continue
+        if batch_id not in list_deliveries(spark, landing, feed.name):
+            return stored_print[0]
         delivered = bronze_rows(spark, landing, feed, [batch_id], now)
         delivered_print = _fingerprint(delivered)
         if delivered_print != stored_print:
             wh.replace_partitions(delivered, BRONZE, feed.bronze_table, PARTITION)
-        counts[feed.name] = {batch_id: delivered_print[0]}
-    return load_report(spark, counts)
+        return delivered_print[0]
+
+    records = run_all([(lambda f=f: resume(f)) for f in feeds])
+    return load_report(spark, {f.name: {batch_id: n} for f, n in zip(feeds, records)})
 
 
 def bronze_table_loader(feed_name: str):
