@@ -39,9 +39,9 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or pointer), replacing an existing one."""
+    """Write a new small text file (a marker); fails if the file exists."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

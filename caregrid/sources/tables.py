@@ -5,16 +5,17 @@ store shared by the cluster::
 
     <root>/bronze/brz_patients/_batch_id=batch_001/part-*.parquet   (append-only)
     <root>/silver/slv_patients/v-000003/part-*.parquet              (versioned)
-    <root>/silver/slv_patients/_CURRENT                             ("v-000003")
+    <root>/silver/slv_patients/v-000003/_SUCCESS                    (committed)
 
 Bronze tables only grow: each load appends its rows under the partition of its
 delivery, and a reload of one delivery replaces exactly that partition.
 
 Every other table is replaced as a whole. A replacement writes a new version
-folder, and only after that job has committed does the ``_CURRENT`` pointer
-move to it. Readers therefore see either the old or the new table, never a
-half-written one, and a job may replace a table that it also reads (an upsert
-reads the current version and writes the next one). Old versions are kept.
+folder; Spark marks it ``_SUCCESS`` when the write job commits, and the current
+version is the highest committed one. Readers therefore see either the old or
+the new table, never a half-written one, and a job may replace a table that
+it also reads (an upsert reads the current version and writes the next one).
+Nothing is deleted or rewritten in place: old versions are kept.
 
 Each table is also registered in Spark's catalog as ``<prefix>_<layer>.<table>``
 so that users can query it with SQL.
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from caregrid.sources import paths as P
 
 LAYERS = ("bronze", "silver", "gold", "analytics")
-_POINTER = "_CURRENT"
+_COMMITTED = "_SUCCESS"
 _VERSION_PREFIX = "v-"
 
 
@@ -95,9 +96,21 @@ class Warehouse:
 
     # -- versioned, replaced tables --------------------------------------------
 
+    def _versions(self, layer: str, name: str) -> list[int]:
+        return sorted(
+            int(n[len(_VERSION_PREFIX):])
+            for n, is_dir in P.list_dir(self.spark, self.table_path(layer, name))
+            if is_dir and n.startswith(_VERSION_PREFIX) and n[len(_VERSION_PREFIX):].isdigit()
+        )
+
     def current_version(self, layer: str, name: str) -> str | None:
-        text = P.read_text(self.spark, P.join_path(self.table_path(layer, name), _POINTER))
-        return text.strip() if text else None
+        """Highest version folder whose write job committed."""
+        base = self.table_path(layer, name)
+        for v in reversed(self._versions(layer, name)):
+            version = f"{_VERSION_PREFIX}{v:06d}"
+            if P.exists(self.spark, P.join_path(base, version, _COMMITTED)):
+                return version
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         if self.current_version(layer, name) is not None:
@@ -105,17 +118,11 @@ class Warehouse:
         return P.exists(self.spark, self.table_path(layer, name))
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replace a table's data and schema with ``df``."""
-        base = self.table_path(layer, name)
-        taken = [
-            int(n[len(_VERSION_PREFIX):])
-            for n, is_dir in P.list_dir(self.spark, base)
-            if is_dir and n.startswith(_VERSION_PREFIX) and n[len(_VERSION_PREFIX):].isdigit()
-        ]
-        version = f"{_VERSION_PREFIX}{(max(taken) + 1 if taken else 1):06d}"
-        path = P.join_path(base, version)
-        df.write.mode("overwrite").parquet(path)
-        P.write_text(self.spark, P.join_path(base, _POINTER), version)
+        """Replace a table's data and schema with ``df`` (as a new version)."""
+        taken = self._versions(layer, name)
+        version = f"{_VERSION_PREFIX}{(taken[-1] + 1 if taken else 1):06d}"
+        path = P.join_path(self.table_path(layer, name), version)
+        df.write.mode("errorifexists").parquet(path)
         self._register_version(layer, name, path)
 
     def materialize_query(self, sql: str, layer: str, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -156,30 +157,39 @@ def _track_versions(key, batches, state):
 
 
 class MonthlyEncounterTotals:
-    """Epoch-versioned month totals under ``root``, updated from signed deltas."""
+    """Epoch-versioned month totals under ``root``, updated from signed deltas.
+
+    Each attempt at an epoch writes a folder of its own and marks it committed
+    when done; a replayed epoch writes a new attempt, so nothing is ever
+    overwritten, and attempts of one epoch hold equal totals.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _dir(self, epoch: int) -> str:
-        return P.join_path(self.root, f"{_EPOCH}{epoch:09d}")
-
-    def committed_epochs(self) -> list[int]:
+    def _committed(self) -> list[tuple[int, str]]:
+        """(epoch, folder) of every committed attempt, in epoch order."""
         out = []
         for name, is_dir in P.list_dir(self.spark, self.root):
-            if is_dir and name.startswith(_EPOCH) and P.exists(self.spark, P.join_path(self.root, name, _DONE)):
-                out.append(int(name[len(_EPOCH):]))
+            if not (is_dir and name.startswith(_EPOCH)):
+                continue
+            number = name[len(_EPOCH):].split("-", 1)[0]
+            if number.isdigit() and P.exists(self.spark, P.join_path(self.root, name, _DONE)):
+                out.append((int(number), name))
         return sorted(out)
 
-    def _latest_before(self, epoch: int | None) -> int | None:
-        done = [e for e in self.committed_epochs() if epoch is None or e < epoch]
+    def committed_epochs(self) -> list[int]:
+        return sorted({e for e, _ in self._committed()})
+
+    def _latest_before(self, epoch: int | None) -> str | None:
+        done = [folder for e, folder in self._committed() if epoch is None or e < epoch]
         return done[-1] if done else None
 
-    def _read(self, epoch: int | None) -> DataFrame:
-        if epoch is None:
+    def _read(self, folder: str | None) -> DataFrame:
+        if folder is None:
             return self.spark.createDataFrame([], MONTH_STATE)
-        return self.spark.read.schema(MONTH_STATE).parquet(self._dir(epoch))
+        return self.spark.read.schema(MONTH_STATE).parquet(P.join_path(self.root, folder, "months"))
 
     def apply(self, deltas: DataFrame, epoch: int) -> None:
         """Add one micro-batch of signed deltas as epoch ``epoch``."""
@@ -201,8 +211,9 @@ class MonthlyEncounterTotals:
             )
             .where(F.col("total_encounters") > 0)
         )
-        months.write.mode("overwrite").parquet(self._dir(epoch))
-        P.write_text(self.spark, P.join_path(self._dir(epoch), _DONE), str(epoch))
+        attempt = P.join_path(self.root, f"{_EPOCH}{epoch:09d}-{uuid.uuid4().hex[:12]}")
+        months.write.mode("errorifexists").parquet(P.join_path(attempt, "months"))
+        P.write_text(self.spark, P.join_path(attempt, _DONE), str(epoch))
 
     def monthly(self) -> DataFrame:
         """The current month totals in the layout of the monthly encounters mart."""
