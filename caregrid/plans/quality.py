@@ -157,10 +157,11 @@ def record_change_detection(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Classify each delivery of each id as ``new``, ``changed`` or ``unchanged`` by record hash.
 
     For an id and delivery, H is the set of its distinct record hashes and P
-    that of the id's previous delivery. The sets are compared exactly without
-    collecting them: with deliveries of an id ranked 1, 2, ..., a hash of
-    delivery r is in P when the same id and hash also occur in delivery r-1;
-    then H equals P when both have the same size and every hash of H is in P.
+    that of the id's previous delivery. H equals P when both have the same size
+    and every hash of H is in P. The sets are never collected: the window that
+    finds the previous delivery runs over one row per (id, delivery), and the
+    membership test is an equi-join on (id, delivery, hash), so even an id with
+    very many distinct versions is spread over many tasks.
     """
     frames = []
     for name in CHANGE_TRACKED:
@@ -170,23 +171,35 @@ def record_change_detection(bronze: Mapping[str, DataFrame]) -> DataFrame:
             .select(F.col("id").alias("record_id"), "_batch_id", "_record_hash")
             .distinct()
         )
-        by_id = Window.partitionBy("record_id").orderBy("_batch_id")
-        by_hash = Window.partitionBy("record_id", "_record_hash").orderBy("_batch_id")
-        ranked = versions.withColumn("__r", F.dense_rank().over(by_id))
-        ranked = ranked.withColumn("__prev_r", F.lag("__r").over(by_hash))
-        per_delivery = ranked.groupBy("record_id", "_batch_id", "__r").agg(
-            F.count(F.lit(1)).alias("__n"),
-            F.count_if(F.col("__prev_r") == F.col("__r") - 1).alias("__common"),
+        deliveries = versions.groupBy("record_id", "_batch_id").agg(F.count(F.lit(1)).alias("__n"))
+        order = Window.partitionBy("record_id").orderBy("_batch_id")
+        with_prev = deliveries.select(
+            "record_id",
+            "_batch_id",
+            "__n",
+            F.lag("_batch_id").over(order).alias("__prev"),
+            F.lag("__n").over(order).alias("__n_prev"),
         )
-        by_rank = Window.partitionBy("record_id").orderBy("__r")
-        with_prev = per_delivery.withColumn("__n_prev", F.lag("__n").over(by_rank))
+        earlier = versions.select(
+            "record_id", F.col("_batch_id").alias("__prev"), "_record_hash", F.lit(True).alias("__seen")
+        )
+        common = (
+            versions.join(with_prev.select("record_id", "_batch_id", "__prev"), ["record_id", "_batch_id"])
+            .join(earlier, ["record_id", "__prev", "_record_hash"], "left_semi")
+            .groupBy("record_id", "_batch_id")
+            .agg(F.count(F.lit(1)).alias("__common"))
+        )
+        joined = with_prev.join(common, ["record_id", "_batch_id"], "left")
         change = (
-            F.when(F.col("__r") == 1, F.lit("new"))
-            .when((F.col("__n") == F.col("__n_prev")) & (F.col("__common") == F.col("__n")), F.lit("unchanged"))
+            F.when(F.col("__prev").isNull(), F.lit("new"))
+            .when(
+                (F.col("__n") == F.col("__n_prev")) & (F.coalesce(F.col("__common"), F.lit(0)) == F.col("__n")),
+                F.lit("unchanged"),
+            )
             .otherwise(F.lit("changed"))
         )
         frames.append(
-            with_prev.select(F.lit(name).alias("table_name"), "record_id", "_batch_id", change.alias("change_type"))
+            joined.select(F.lit(name).alias("table_name"), "record_id", "_batch_id", change.alias("change_type"))
         )
     out = frames[0]
     for f in frames[1:]:
