@@ -71,3 +71,18 @@ def test_partitioned_append_and_partition_replace(spark, workdir):
     wh.replace_partitions(spark.createDataFrame([("z", "b2")], schema), "bronze", "t", ["_batch_id"])
     assert sorted(tuple(r) for r in wh.read_partitioned("bronze", "t", schema).collect()) == [
         ("x", "b1"), ("z", "b2")]
+
+
+def test_uncommitted_version_is_ignored_and_skipped(spark, workdir):
+    wh = Warehouse(spark, workdir, prefix="t_commit")
+    wh.overwrite(spark.createDataFrame([(1,)], "v int"), "gold", "t")
+    # a write that died before its job committed leaves a folder without a success marker
+    crashed = os.path.join(workdir, "gold", "t", "v-000002")
+    os.makedirs(crashed)
+    open(os.path.join(crashed, "part-00000.parquet"), "wb").close()
+    assert wh.current_version("gold", "t") == "v-000001"
+    assert [r.v for r in wh.read("gold", "t").collect()] == [1]
+    wh.overwrite(spark.createDataFrame([(3,)], "v int"), "gold", "t")
+    assert wh.current_version("gold", "t") == "v-000003"
+    assert [r.v for r in wh.read("gold", "t").collect()] == [3]
+    assert os.path.exists(os.path.join(crashed, "part-00000.parquet"))
