@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caregrid.llm import packing, token_counts, token_files
+from caregrid.llm import packing, simhash, token_counts, token_files
 from caregrid.llm.storage import shared_folder
 
 
@@ -39,3 +40,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer(), limit=512)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document's 3-word shingles, and its group of documents linked at 2 or fewer bits."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

@@ -18,18 +18,29 @@ import pyarrow as pa
 
 #: The white space of the tokenizer's split pattern (Unicode White_Space).
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: White space and what follows it. A comma or full stop after a letter also starts a piece, which lets words be
+#: remembered without their punctuation.
+PIECE = re.compile(f"[{WHITE}]*[^{WHITE}.,]+(?:(?<![a-z])[.,][^{WHITE}]*)?|[{WHITE}]*[.,][^{WHITE}]*|[{WHITE}]+")
+
+
+class Memo(dict):
+    """Ids by piece; pieces beyond its bound are kept in ``extra`` for one batch only."""
+
+    extra: dict[str, bytes]
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.extra[piece]
 
 
 class Encoder:
     """Encodes texts with the tokenizer file at ``path`` (``tokenizers`` JSON or a ``sentencepiece`` model).
 
-    ``memo_pieces`` bounds the remembered pieces; a full memory starts anew.
+    ``memo_pieces`` bounds the pieces remembered from batch to batch.
     """
 
-    def __init__(self, path: str, memo_pieces: int = 700_000):
+    def __init__(self, path: str, memo_pieces: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.memo: dict[str, bytes] = {}
+        self.memo = Memo()
         self.memo_pieces = memo_pieces
         self.by_piece = False
         if path.endswith(".model"):
@@ -51,16 +62,16 @@ class Encoder:
         if not self.by_piece:
             return [np.array(ids, "<u4").tobytes() for ids in self._encode(texts)]
         pieces = [PIECE.findall(text) for text in texts]
-        if len(self.memo) > self.memo_pieces:
-            self.memo.clear()
         memo = self.memo
+        memo.extra = {}
+        known = memo if len(memo) < self.memo_pieces else memo.extra
         new = list({p for text in pieces for p in text if p not in memo})
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             ids = self._encode(some)
             ends = np.cumsum([4 * len(x) for x in ids]).tolist()
             flat = np.array([i for x in ids for i in x], "<u4").tobytes()
-            memo.update(zip(some, map(flat.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            known.update(zip(some, map(flat.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
         return [b"".join(map(memo.__getitem__, text)) for text in pieces]
 
 
@@ -70,7 +81,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def by_bytes(texts: Iterable[str], size: int = 2_000_000) -> Iterator[list[str]]:
+def by_bytes(texts: Iterable[str], size: int = 4_000_000) -> Iterator[list[str]]:
     """Lists of consecutive texts with about ``size`` characters each; a longer text stands alone."""
     some: list[str] = []
     held = 0
