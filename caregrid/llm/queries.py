@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import packing, simhash, token_counts, token_files
+from caregrid.llm import decontamination, language, lines, packing, quality, sanitization, simhash, substrings, token_counts, token_files
 from caregrid.llm.storage import shared_folder
 
 
@@ -46,3 +46,34 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document's 3-word shingles, and its group of documents linked at 2 or fewer bits."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers, and the terms that reveal them, in every document."""
+    return sanitization.find_personal_data(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether rules with risk-controlled cutoffs keep it."""
+    return quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the three in four that are not held out."""
+    return language.identify_languages(_table(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in every document once passages of 35 words that occur elsewhere are removed."""
+    found = substrings.remove_repeated_passages(_table(spark, folder, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat, exactly or nearly, a line kept elsewhere."""
+    return lines.find_repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that every document holds."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

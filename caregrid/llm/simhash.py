@@ -23,6 +23,7 @@ from caregrid.llm.components import connected_components
 from caregrid.llm.storage import stored
 
 BITS = np.arange(64, dtype=np.uint64)
+LEADING = np.int64(-(2**32))
 
 
 def fingerprint_of(text: bytes, shingle: int) -> int:
@@ -40,7 +41,7 @@ def fingerprint_of(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fp``, the 64-bit SimHash (as a signed bigint) of every document's whole text.
+    """``doc_id``, ``text_hash`` and ``fp``, the 64-bit SimHash (as a signed bigint) of every document's whole text.
 
     Only A-Z are lower-cased; words end at ASCII white space; a text with fewer
     words than a shingle is one shingle; a text without words, or null, gives zero.
@@ -52,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             found = [fingerprint_of((text.as_py() or "").encode(), shingle) for text in texts]
             yield pa.array(np.array(found, np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text").alias("fp"))
 
 
 def gray_rank(fp: str) -> F.Column:
@@ -107,15 +108,28 @@ def _links_in_segment(members: np.ndarray, probes: np.ndarray, bits: int) -> tup
     return np.array(nodes, np.int64), np.array([root(x) for x in nodes], np.int64)
 
 
+def _half_turn(fp: str) -> F.Column:
+    return F.shiftleft(fp, 32).bitwiseOR(F.shiftrightunsigned(fp, 32))
+
+
 def near_fingerprints(distinct: DataFrame, bits: int, segment_rows: int = 8192, most_segments: int = 16_384) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints ``fp`` at most ``bits`` apart.
 
+    Two such fingerprints differ in at most half of those bits in one of their
+    halves. So there are two indexes, one sorted by either half first, and a
+    fingerprint need only go to segments that near in the leading half.
+
     ``segment_rows`` is the aimed size of a segment. There are never more than
     ``most_segments``, which bounds the broadcast list of their masks.
     """
+    segments = min(most_segments, max(1, -(-distinct.count() // segment_rows)))
+    turned = distinct.select(_half_turn("fp").alias("fp"))
+    links = _near_by_leading_half(turned, bits, segments).select(_half_turn("a").alias("a"), _half_turn("b").alias("b"))
+    return links.union(_near_by_leading_half(distinct, bits, segments))
+
+
+def _near_by_leading_half(distinct: DataFrame, bits: int, segments: int) -> DataFrame:
     spark = distinct.sparkSession
-    rows = distinct.count()
-    segments = min(most_segments, max(1, -(-rows // segment_rows)))
     ranked = distinct.select("fp", gray_rank("fp").alias("rank"))
     members = stored(ranked.repartitionByRange(segments, "rank").select("fp", F.spark_partition_id().alias("segment")))
     roots = members.groupBy("segment").agg(F.bit_and("fp").alias("every"), F.bit_or("fp").alias("some"))
@@ -129,7 +143,8 @@ def near_fingerprints(distinct: DataFrame, bits: int, segment_rows: int = 8192,
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 fp, own = (np.asarray(batch[c][at : at + 1024]) for c in ("fp", "segment"))
-                near = np.bitwise_count((fp[:, None] ^ pattern) & mask) <= bits
+                apart = (fp[:, None] ^ pattern) & mask
+                near = (np.bitwise_count(apart) <= bits) & (np.bitwise_count(apart & LEADING) <= bits // 2)
                 # A pair in two segments is found once, from the side of the later segment.
                 who, to = np.nonzero(near & (numbers <= own[:, None]))
                 yield pa.record_batch({"segment": numbers[to], "fp": fp[who], "member": numbers[to] == own[who]})
@@ -147,6 +162,17 @@ def near_fingerprints(distinct: DataFrame, bits: int, segment_rows: int = 8192,
     return routed.groupBy("segment").applyInPandas(link, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """All documents' fingerprints, and per fingerprint its group's smallest ``doc_id`` and first document (``keep``)."""
+    found = stored(fingerprints(docs, shingle))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = stored(found.groupBy("fp").agg(F.min("doc_id").alias("first"), F.min(place).alias("place")))
+    groups = connected_components(near_fingerprints(classes, bits))
+    linked = classes.join(groups, classes["fp"] == groups["node"], "left").select("fp", "first", "place", F.coalesce("root", "fp").alias("root"))
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"), F.min("place").alias("keep"))
+    return found, linked.select("fp", "root").join(smallest, "root")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every document.
 
@@ -155,11 +181,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
     fingerprints count once, so copies are never paired. Repeated rows keep
     their number; a null ``doc_id`` never names a component unless all its ids are null.
     """
-    found = stored(fingerprints(docs, shingle))
-    classes = found.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    classes = stored(classes)
-    groups = connected_components(near_fingerprints(classes, bits))
-    linked = classes.join(groups, classes["fp"] == groups["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = linked.join(smallest, "root").select("fp", "component_id")
-    return found.join(classes, "fp").select("doc_id", "fp", "component_id")
+    found, classes = _grouped(docs, shingle, bits)
+    return found.join(classes.select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
+    """One document, unchanged, of each group of near-duplicates: the one with the smallest ``doc_id``, then text hash."""
+    _, classes = _grouped(docs, shingle, bits)
+    keep = classes.select("keep.*").distinct().select(F.col("doc_id").alias("id"), "text_hash")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "hash"]).select("row.*")
