@@ -33,7 +33,7 @@ def normalised(line: Column | str) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return texts.select(*PLACE, normalised("line").alias("line")).filter(F.col("line") != "")
+    return texts.select(*PLACE, normalised("line").alias("line"))
 
 
 def _simhash(words: str, counters: list[str]) -> Column:
@@ -55,6 +55,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     """
     counters = [f"c{i}" for i in range(WIDTH)]
     words = _lines(docs).select(*PLACE, F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word"))
+    words = words.filter(F.col("word") != "")
     words = words.select(*PLACE, "line", F.xxhash64("word").alias("h"))
     sums = [F.sum(F.shiftright("h", i).bitwiseAND(F.lit(FIELDS))).alias(c) for i, c in enumerate(counters)]
     counted = words.groupBy(*PLACE, "line").agg(F.count(F.lit(1)).alias("words"), *sums)
