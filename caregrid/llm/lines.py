@@ -63,19 +63,22 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _near_lines(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different lines whose SimHash differs in at most two bits."""
-
-    def block(start: int, size: int) -> Column:
-        return F.shiftright("fp", start).bitwiseAND(F.lit((1 << size) - 1))
-
-    keys = [
-        F.shiftleft(F.shiftleft(block(*one), 16).bitwiseOR(block(*two)), 3).bitwiseOR(F.lit(number))
-        for number, (one, two) in enumerate(combinations(BLOCKS, 2))
-    ]
-    left = distinct.select(F.explode(F.array(*keys)).alias("key"), F.col("line").alias("a"), F.col("fp").alias("fp_a"))
-    right = left.select("key", F.col("a").alias("b"), F.col("fp_a").alias("fp_b"))
-    near = F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= MOST_BITS
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    """Pairs ``a`` < ``b`` of different lines whose SimHash differs in at most two bits.
+
+    A pair may agree in several pairs of blocks; only the first of them yields it.
+    """
+
+    def key(number: int, masks: list[int]) -> Column:
+        return F.xxhash64(F.lit(number), F.col("fp").bitwiseAND(F.lit(masks[number])))
+
+    masks = [sum(((1 << size) - 1) << start for start, size in pair) for pair in combinations(BLOCKS, 2)]
+    keys = F.array(*[F.struct(F.lit(n).alias("blocks"), key(n, masks).alias("key")) for n in range(len(masks))])
+    left = distinct.select(F.explode(keys).alias("k"), F.col("line").alias("a"), F.col("fp").alias("fp_a")).select("k.*", "a", "fp_a")
+    right = left.select(F.col("key").alias("key_b"), F.col("a").alias("b"), F.col("fp_a").alias("fp_b"))
+    apart = F.col("fp_a").bitwiseXOR(F.col("fp_b"))
+    first = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(mask)) == 0, F.lit(n)) for n, mask in enumerate(masks)])
+    near = (F.bit_count(apart) <= MOST_BITS) & (first == F.col("blocks"))
+    return left.join(right, (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def _as_letters(line: str) -> Column:
