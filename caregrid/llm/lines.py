@@ -89,7 +89,7 @@ def _as_letters(line: str) -> Column:
 
 def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose word-wise edit similarity is at least ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(first, "line").select("line", "first.*")
+    wanted = pairs.select(F.col("a").alias("line")).distinct().union(pairs.select("b").distinct()).distinct().join(first, "line").select("line", "first.*")
     places = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("places"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     found = texts.join(places, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
