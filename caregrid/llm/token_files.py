@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return joined.select("doc_id", (F.col("part_offset") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(T.LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
     flat, ends = memoryview(np.asarray(ids.values).astype("<i4", copy=False)).cast("B"), np.asarray(ids.offsets).tolist()
