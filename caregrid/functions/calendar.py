@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 
 def utc_wall_clock(col: Column) -> Column:
-    """A timestamp whose rendering in the session zone is the UTC wall clock of ``col``."""
-    return F.to_utc_timestamp(col, F.current_timezone())
+    """The UTC wall clock of an instant, as a timestamp without a zone: clock changes of the session's zone don't touch it."""
+    seconds = F.unix_micros(col).cast("decimal(24,0)") / 1_000_000
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_date(col: Column, dtype: T.DataType | None = None) -> Column:

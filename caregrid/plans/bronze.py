@@ -12,15 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caregrid.entities import ENTITIES, LINEAGE_COLUMNS, Entity, entity
+from caregrid.entities import ENTITIES, LINEAGE_COLUMNS, PATIENTS, Entity, entity
 from caregrid.functions.calendar import utc_date
 from caregrid.functions.hashing import record_hash_expr
+from caregrid.operators.aggregates import count_by
 from caregrid.plans.concurrent import run_all
 from caregrid.sources.feeds import list_deliveries, read_deliveries
+from caregrid.sources.paths import exists
 from caregrid.sources.tables import Warehouse
 
 BRONZE = "bronze"
@@ -66,10 +68,33 @@ def bronze_rows(
     return stamp_bronze(raw, feed, now)
 
 
+def streamed_table(feed: Entity) -> str:
+    """Name of the part of a bronze table that streams write.
+
+    Spark reads a folder that a stream has written by the stream's own log
+    alone, so batch loads need another folder.
+    """
+    return f"{feed.bronze_table}_stream"
+
+
 def read_bronze(wh: Warehouse, feed: Entity | str) -> DataFrame:
-    """The bronze table of a feed (empty when nothing was loaded yet)."""
+    """The bronze table of a feed, batch loads and streamed files together (empty when nothing was loaded yet)."""
     spec = entity(feed) if isinstance(feed, str) else feed
-    return wh.read_partitioned(BRONZE, spec.bronze_table, spec.bronze_schema)
+    loaded = wh.read_partitioned(BRONZE, spec.bronze_table, spec.bronze_schema)
+    if not exists(wh.spark, wh.table_path(BRONZE, streamed_table(spec))):
+        return loaded
+    return loaded.union(wh.read_partitioned(BRONZE, streamed_table(spec), spec.bronze_schema))
+
+
+def _not_streamed(wh: Warehouse, feed: Entity, delivered: DataFrame, batch_id: str) -> DataFrame:
+    """The rows of a delivery that no stream has taken, each as often as it is missing."""
+    if not exists(wh.spark, wh.table_path(BRONZE, streamed_table(feed))):
+        return delivered
+    streamed = wh.read_partitioned(BRONZE, streamed_table(feed), feed.bronze_schema)
+    taken = streamed.where(F.col("_batch_id") == F.lit(batch_id)).groupBy("_record_hash").agg(F.count(F.lit(1)).alias("__taken"))
+    copy = F.row_number().over(Window.partitionBy("_record_hash").orderBy("_source_file"))
+    numbered = delivered.withColumn("__copy", copy).join(taken, "_record_hash", "left")
+    return numbered.where(F.col("__copy") > F.coalesce("__taken", F.lit(0))).select(*delivered.columns)
 
 
 def load_feed(
@@ -114,10 +139,14 @@ def bronze_load(
     """Load deliveries of the nine feeds into bronze: ``table_name, _batch_id, records`` appended.
 
     Loading a delivery again appends it again; use :func:`resume_bronze_load`
-    to complete an interrupted load without doubling rows.
+    to complete an interrupted load without doubling rows. An audit of all
+    patient loads (rows per delivery, day and file) is stored as ``patient_load_audit``.
     """
     wh.create_namespaces([BRONZE])
     loaded = run_all([(lambda f=f: load_feed(spark, wh, landing, f, batch_ids, now)) for f in feeds])
+    if PATIENTS in feeds:
+        audit = count_by(read_bronze(wh, PATIENTS), ["_batch_id", "_ingest_date", "_source_file"], "records")
+        wh.overwrite(audit, BRONZE, "patient_load_audit")
     return load_report(spark, {f.name: n for f, n in zip(feeds, loaded)})
 
 
@@ -140,7 +169,7 @@ def resume_bronze_load(
 ) -> DataFrame:
     """Finish a load of delivery ``batch_id`` that stopped part-way.
 
-    For each feed the bronze partition of the delivery is compared with the
+    Rows that a stream has already taken are left out. For each feed the bronze partition of the delivery is compared with the
     delivered files by row count and a checksum of record hashes. A feed that
     already matches is left alone; any other has exactly that partition
     replaced by the whole delivery, so no row ends up missing or doubled and
@@ -150,15 +179,15 @@ def resume_bronze_load(
     wh.create_namespaces([BRONZE])
 
     def resume(feed: Entity) -> int:
-        stored = read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id))
-        stored_print = _fingerprint(stored)
+        loaded = wh.read_partitioned(BRONZE, feed.bronze_table, feed.bronze_schema)
+        stored_print = _fingerprint(loaded.where(F.col("_batch_id") == F.lit(batch_id)))
         if batch_id not in list_deliveries(spark, landing, feed.name):
-            return stored_print[0]
+            return read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id)).count()
         delivered = bronze_rows(spark, landing, feed, [batch_id], now)
-        delivered_print = _fingerprint(delivered)
-        if delivered_print != stored_print:
-            wh.replace_partitions(delivered, BRONZE, feed.bronze_table, PARTITION)
-        return delivered_print[0]
+        missing = _not_streamed(wh, feed, delivered, batch_id)
+        if _fingerprint(missing) != stored_print:
+            wh.replace_partitions(missing, BRONZE, feed.bronze_table, PARTITION)
+        return read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id)).count()
 
     records = run_all([(lambda f=f: resume(f)) for f in feeds])
     return load_report(spark, {f.name: {batch_id: n} for f, n in zip(feeds, records)})

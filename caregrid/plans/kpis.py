@@ -141,32 +141,17 @@ def monthly_encounters_by_class(fact_encounter: DataFrame, dim_date: DataFrame)
     return summary.orderBy("year", "month", F.col("encounter_class").asc_nulls_last())
 
 
-def approx_distinct_patients_by_month(
-    fact_encounter: DataFrame, dim_date: DataFrame, relative_error: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_patients_by_month(fact_encounter: DataFrame, dim_date: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Distinct patients seen per calendar month, within 5% of the exact count.
 
-    Every month gets a HyperLogLog++ sketch (``relative_error`` standard
-    error), merged across tasks, so a month's patients are never gathered in
-    one place. At 1% error a large month is within 5% far beyond any practical
-    probability; at very small counts a single hash collision already exceeds
-    5%, so months estimated below ``exact_below`` are counted exactly in a
-    second pass over just their rows. The list of such months is bounded by
-    the calendar, so it is broadcast.
+    One pass: every month gets a HyperLogLog sketch with ``2**log2_buckets``
+    buckets (0.8% standard error), merged across tasks, so a month's patients
+    are never gathered in one place. Small months are exact, because a sketch
+    keeps few values as they are.
     """
-    placed = join_calendar(fact_encounter, dim_date, "start_datetime").select("year", "month", "patient_id")
-    est = placed.groupBy("year", "month").agg(
-        F.approx_count_distinct("patient_id", relative_error).alias("__est")
-    )
-    small = est.where(F.col("__est") < exact_below).select("year", "month")
-    exact = (
-        placed.join(F.broadcast(small), ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count_distinct("patient_id").alias("__exact"))
-    )
-    merged = est.join(exact, ["year", "month"], "left")
-    patients = F.greatest(F.coalesce(F.col("__exact"), F.col("__est")), F.lit(1)).cast("long")
-    return merged.select("year", "month", patients.alias("patients")).orderBy("year", "month")
+    placed = join_calendar(fact_encounter, dim_date, "start_datetime")
+    sketch = F.hll_sketch_agg("patient_id", F.lit(log2_buckets))
+    return placed.groupBy("year", "month").agg(F.hll_sketch_estimate(sketch).alias("patients")).orderBy("year", "month")
 
 
 def claim_cost_quantiles_by_class(fact_encounter: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -93,7 +93,7 @@ def mart_tables(wh: Warehouse) -> Tables:
 def silver_refresh(
     spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None, rebuild_patients: bool = True
 ) -> DataFrame:
-    """Rebuild the nine silver tables from bronze, patients first, then the quality summary.
+    """Rebuild the nine silver tables from bronze, patients first, then the quality summary and the integrity checks.
 
     With ``rebuild_patients=False`` the stored silver patients (for instance
     after a merge) are kept and only the other tables are rebuilt against them.
@@ -111,6 +111,7 @@ def silver_refresh(
     )
     silver = silver_tables(wh)
     wh.overwrite(Q.silver_quality_summary(silver), SILVER, "silver_quality_summary")
+    wh.overwrite(Q.silver_integrity(silver), SILVER, "silver_integrity")
     return _count_report(spark, _counts(silver))
 
 

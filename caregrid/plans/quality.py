@@ -64,6 +64,17 @@ def orphan_encounters(slv_encounters: DataFrame, slv_patients: DataFrame) -> Dat
     return orphan_count(slv_encounters, slv_patients, "orphan_encounters")
 
 
+def silver_integrity(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, records``: repeated patient and encounter ids, and each child table's rows without a known patient."""
+    patients = silver["patients"]
+    repeated = [
+        ("duplicate_patients", count_rows(duplicate_patients(patients), "records")),
+        ("duplicate_encounters", count_rows(duplicate_encounters(silver["encounters"]), "records")),
+    ]
+    orphans = [(f"orphan_{e.name}", orphan_count(silver[e.name], patients, "records")) for e in ENTITIES if e.name != "patients"]
+    return union_labeled(repeated + orphans)
+
+
 def silver_quality_summary(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Per silver table: total rows and rows whose checked id or code column is filled."""
     frames = [(e.name, column_completeness(silver[e.name], e.checked)) for e in ENTITIES]

@@ -2,8 +2,8 @@
 
 One Structured Streaming query per feed watches the feed's folder of the
 arrivals area (laid out as the landing area: ``<feed>/batch_id=<label>/*.csv``)
-and appends every new file's rows to the feed's bronze table with the same
-lineage and record hash as a batch load. The file source records which files
+and appends every new file's rows to the streamed part of the feed's bronze
+table, with the same lineage and record hash as a batch load. The file source records which files
 it has taken, and the Parquet file sink commits each micro-batch in its own log
 together with the source offsets, so after any stop or restart every file is
 loaded exactly once; a file that appears again under the same name is not
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.entities import ENTITIES, Entity
-from caregrid.plans.bronze import BRONZE, PARTITION, stamp_bronze
+from caregrid.plans.bronze import BRONZE, PARTITION, stamp_bronze, streamed_table
 from caregrid.sources.feeds import CSV_OPTIONS
 from caregrid.sources.paths import join_path
 from caregrid.sources.tables import Warehouse
@@ -32,7 +32,8 @@ def read_feed_stream(
 ) -> DataFrame:
     """Streaming rows of newly arrived files of one feed, with ``_delivery`` and ``_source_file``."""
     schema = T.StructType(list(feed.schema.fields) + [T.StructField("batch_id", T.StringType())])
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
+    # Without this, files a week older than the newest one would be skipped.
+    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(join_path(arrivals, feed.name))
@@ -70,7 +71,7 @@ def start_bronze_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(wh.table_path(BRONZE, feed.bronze_table))
+    return writer.start(wh.table_path(BRONZE, streamed_table(feed)))
 
 
 def ingest_available(

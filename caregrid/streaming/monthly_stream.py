@@ -219,13 +219,15 @@ class MonthlyEncounterTotals:
         """The current month totals in the layout of the monthly encounters mart."""
         months = self._read(self._latest_before(None))
         first_day = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+        # The scale of the batch mart's exact mean, so that both round alike.
+        mean = (F.col("cost_sum").cast(MONEY) / F.col("costed").cast("decimal(18,0)")).cast("decimal(32,12)")
         return months.select(
             "year",
             "month",
             F.date_format(first_day, "MMMM").alias("month_name"),
             "total_encounters",
             F.when(F.col("costed") > 0, round_money(F.col("cost_sum"))).alias("total_cost"),
-            F.when(F.col("costed") > 0, round_money(F.col("cost_sum") / F.col("costed"))).alias("average_cost"),
+            F.when(F.col("costed") > 0, round_money(mean)).alias("average_cost"),
         ).orderBy("year", "month")
 
 

@@ -48,3 +48,16 @@ def test_money_rounds_half_away_from_zero_on_exact_decimals(spark):
         round_money(exact_sum(F.col("x")))).first()[0] == 1.01
     empty = spark.createDataFrame([], "x double")
     assert empty.agg(round_money(exact_sum(F.col("x")))).first()[0] is None
+
+
+def test_utc_text_in_an_hour_that_a_clock_change_skips(spark):
+    from caregrid.functions.calendar import utc_wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = spark.sql("SELECT timestamp_micros(1583634600000000) AS t, timestamp_micros(-1) AS u")
+        got = at.select(utc_wall_clock(at.t).cast("string"), utc_wall_clock(at.u).cast("string")).first()
+        assert tuple(got) == ("2020-03-08 02:30:00", "1969-12-31 23:59:59.999999")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,6 +1,8 @@
 """The streaming jobs: per-encounter version tracking and exactly-once ingest."""
 
 
+import os
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -87,3 +89,22 @@ def test_monthly_stream_equals_batch_totals(spark, workdir):
     q.awaitTermination()
     assert [tuple(r) for r in totals.monthly().collect()] == [(2015, 2, "February", 1, 7.0, 7.0)]
 
+
+
+def test_batch_and_stream_loads_share_a_bronze_table_and_late_files_count(spark, workdir):
+    landing, arrivals = f"{workdir}/landing", f"{workdir}/arrivals"
+    wh = Warehouse(spark, f"{workdir}/wh", prefix="t_mixed")
+    write_delivery(landing, "encounters", "b1", [row("encounters", id="e1"), row("encounters", id="e2")])
+    B.bronze_load(spark, wh, landing, [ENCOUNTERS])
+    write_delivery(arrivals, "encounters", "b2", [row("encounters", id="e3")])
+    write_delivery(arrivals, "encounters", "b3", [row("encounters", id="e4")])
+    for folder, _, files in os.walk(f"{arrivals}/encounters/batch_id=b3"):
+        for name in files:
+            os.utime(f"{folder}/{name}", (0, 10**9))
+    ingest_available(spark, wh, arrivals, f"{workdir}/ckpt", [ENCOUNTERS])
+    # the streamed delivery lands again, with one more row
+    write_delivery(landing, "encounters", "b2", [row("encounters", id="e3"), row("encounters", id="e5")])
+    for _ in range(2):
+        report = B.resume_bronze_load(spark, wh, landing, "b2", [ENCOUNTERS])
+        assert [r.records for r in report.collect()] == [2]
+    assert sorted(r.id for r in B.read_bronze(wh, ENCOUNTERS).collect()) == ["e1", "e2", "e3", "e4", "e5"]
