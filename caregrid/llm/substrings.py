@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.storage import stored
 from caregrid.llm.tokens import by_bytes
 
 ANCHOR = 8
@@ -111,7 +110,8 @@ def repeated_windows(docs: DataFrame, window: int = 35, filter_bits: int = 26) -
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = stored(texts.mapInArrow(windows, f"doc_id {kind}, text_hash bigint, start int, hashes array<bigint>"))
+    # Read twice, because computing the rows again is cheaper than the disk that they would take.
+    runs = texts.mapInArrow(windows, f"doc_id {kind}, text_hash bigint, start int, hashes array<bigint>")
     # Copies share whole runs: those are counted once each, with their number.
     counted = runs.groupBy("hashes").agg(F.count(F.lit(1)).alias("n"))
     repeated = counted.select(F.explode("hashes").alias("hash"), "n").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
