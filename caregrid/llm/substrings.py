@@ -115,9 +115,17 @@ def repeated_windows(docs: DataFrame, window: int = 35, filter_bits: int = 26) -
     # Copies share whole runs: those are counted once each, with their number.
     counted = runs.groupBy("hashes").agg(F.count(F.lit(1)).alias("n"))
     repeated = counted.select(F.explode("hashes").alias("hash"), "n").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
-    single = runs.select("doc_id", "text_hash", "start", F.posexplode("hashes").alias("at", "hash"))
-    found = single.join(repeated.select("hash"), "hash")
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.col("start") + F.col("at")).alias("starts"))
+    # A run that occurs again is repeated as a whole; only the windows of other runs are looked up one by one.
+    again = counted.filter("n > 1").select(F.xxhash64("hashes").alias("run"))
+    keyed = runs.withColumn("run", F.xxhash64("hashes"))
+    whole = keyed.join(again, "run", "left_semi")
+    whole = whole.select("doc_id", "text_hash", F.sequence("start", F.col("start") + F.size("hashes") - 1).alias("places"))
+    single = keyed.join(again, "run", "left_anti")
+    single = single.select("doc_id", "text_hash", "start", F.posexplode("hashes").alias("at", "hash"))
+    found = single.join(repeated.select("hash"), "hash").groupBy("doc_id", "text_hash")
+    found = found.agg(F.collect_list(F.col("start") + F.col("at")).alias("places"))
+    places = whole.union(found).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("places")).alias("starts"))
+    return places.select("doc_id", "text_hash", F.array_distinct("starts").alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
