@@ -62,23 +62,36 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return counted.select(*PLACE, "line", "words", _simhash("words", counters).alias("fp"))
 
 
-def _near_lines(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different lines whose SimHash differs in at most two bits.
+def _sharing(distinct: DataFrame) -> DataFrame:
+    """Every line under each pair of hash blocks (``blocks``, ``key``) that it shares with others.
 
-    A pair may agree in several pairs of blocks; only the first of them yields it.
+    ``head`` is the smallest line that shares them.
     """
+    masks = [sum(((1 << size) - 1) << start for start, size in pair) for pair in combinations(BLOCKS, 2)]
+    keys = [F.struct(F.lit(n).alias("blocks"), F.xxhash64(F.lit(n), F.col("fp").bitwiseAND(F.lit(m))).alias("key")) for n, m in enumerate(masks)]
+    keyed = distinct.select(F.explode(F.array(*keys)).alias("k"), "line", "fp").select("k.*", "line", "fp")
+    shared = keyed.groupBy("key").agg(F.min(F.struct("line", "fp")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return keyed.join(shared.select("key", "head"), "key")
 
-    def key(number: int, masks: list[int]) -> Column:
-        return F.xxhash64(F.lit(number), F.col("fp").bitwiseAND(F.lit(masks[number])))
 
-    masks = [sum(((1 << size) - 1) << start for start, size in pair) for pair in combinations(BLOCKS, 2)]
-    keys = F.array(*[F.struct(F.lit(n).alias("blocks"), key(n, masks).alias("key")) for n in range(len(masks))])
-    left = distinct.select(F.explode(keys).alias("k"), F.col("line").alias("a"), F.col("fp").alias("fp_a")).select("k.*", "a", "fp_a")
-    right = left.select(F.col("key").alias("key_b"), F.col("a").alias("b"), F.col("fp_a").alias("fp_b"))
-    apart = F.col("fp_a").bitwiseXOR(F.col("fp_b"))
-    first = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(mask)) == 0, F.lit(n)) for n, mask in enumerate(masks)])
-    near = (F.bit_count(apart) <= MOST_BITS) & (first == F.col("blocks"))
-    return left.join(right, (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b")) & near).select("a", "b")
+def _near(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= MOST_BITS
+
+
+def _near_heads(sharing: DataFrame) -> DataFrame:
+    """Pairs of a line and a near head of its blocks: at most one for each pair of blocks, however many lines share them."""
+    pairs = sharing.select(F.col("head.line").alias("a"), F.col("head.fp").alias("fp_a"), F.col("line").alias("b"), "fp")
+    return pairs.filter((F.col("a") != F.col("b")) & _near("fp_a", "fp")).select("a", "b").distinct()
+
+
+def _near_elsewhere(sharing: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of near lines that ``groups`` (``node``, ``root``) does not connect yet."""
+    rooted = sharing.join(groups, sharing["line"] == groups["node"], "left").select("key", "line", "fp", F.coalesce("root", "line").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most")
+    left = stored(rooted.join(mixed.select("key"), "key"))
+    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("fp").alias("fp_b"), F.col("root").alias("root_b"))
+    apart = (F.col("key") == F.col("key_b")) & (F.col("root") < F.col("root_b")) & _near("fp", "fp_b")
+    return left.join(right, apart).select(F.col("line").alias("a"), "b").distinct()
 
 
 def _as_letters(line: str) -> Column:
@@ -87,21 +100,40 @@ def _as_letters(line: str) -> Column:
     return F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
 
 
-def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose word-wise edit similarity is at least ``similarity``."""
-    wanted = pairs.select(F.col("a").alias("line")).distinct().union(pairs.select("b").distinct()).distinct().join(first, "line").select("line", "first.*")
+def _letters(lines: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """The words of each ``line``, as letters, read at its first place."""
+    wanted = lines.join(first, "line").select("line", "first.*")
     places = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("places"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     found = texts.join(places, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
     found = found.select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
     found = found.select(F.col("at.line").alias("line"), normalised(F.get("lines", F.col("at.line_no"))).alias("text"))
-    letters = found.select("line", _as_letters("text").alias("letters")).groupBy("line").agg(F.min("letters").alias("letters"))
+    return found.select("line", _as_letters("text").alias("letters")).groupBy("line").agg(F.min("letters").alias("letters"))
+
+
+def _verified(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose word-wise edit similarity is at least ``similarity``."""
     both = pairs.join(letters.select(F.col("line").alias("a"), F.col("letters").alias("x")), "a")
     both = both.join(letters.select(F.col("line").alias("b"), F.col("letters").alias("y")), "b")
     longer = F.greatest(F.length("x"), F.length("y"))
     return both.filter(F.levenshtein("x", "y") <= (1 - similarity) * longer).select("a", "b")
 
 
+def _alike(distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root`` of all lines connected by likeness.
+
+    Lines are first linked to the heads of their blocks; only lines that this
+    leaves apart are compared with each other. So many variants of one line
+    cost links in proportion to their number, and no connection is lost.
+    """
+    sharing = stored(_sharing(distinct))
+    letters = stored(_letters(sharing.select("line").distinct(), distinct.select("line", "first"), docs))
+    links = stored(_verified(_near_heads(sharing), letters, similarity))
+    groups = connected_components(links)
+    more = stored(_verified(_near_elsewhere(sharing, groups), letters, similarity))
+    return groups if more.isEmpty() else connected_components(links.union(more))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Line numbers to remove (``repeats``) per ``doc_id`` and ``text_hash``, for documents that have any.
 
@@ -114,8 +146,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = stored(hashed_lines(docs))
     distinct = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first"), F.min("fp").alias("fp"), F.count(F.lit(1)).alias("n"))
     distinct = stored(distinct)
-    links = _verified(stored(_near_lines(distinct)), distinct.select("line", "first"), docs, similarity)
-    groups = connected_components(links)
+    groups = _alike(distinct, docs, similarity)
     grouped = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).filter(F.col("n") > 1)
     keep = grouped.select("line", "root").join(kept.select("root", "keep"), "root").select("line", "keep")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caregrid.llm.components import connected_components
 from caregrid.llm.decontamination import drop_contaminated, find_contamination
 from caregrid.llm.language import identify_languages
-from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines
+from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines, hashed_lines
 from caregrid.llm.quality import binomial_tail, judge_quality, text_features
 from caregrid.llm.sanitization import find_personal_data, personal_spans, sanitised
 from caregrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates
@@ -126,3 +126,21 @@ def test_quality_counts_and_controlled_cutoffs(spark, documents):
 def test_binomial_tail_is_exact():
     assert abs(binomial_tail(1, 10, 0.2) - (0.8**10 + 10 * 0.2 * 0.8**9)) < 1e-12
     assert abs(binomial_tail(10, 10, 0.2) - 1) < 1e-12
+
+
+def test_variants_of_a_line_that_only_connect_through_others_form_one_group(spark, documents):
+    """A chain of made-up lines, each two words from the next: the ends are unlike, yet one line stays."""
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for changed in range(0, 24, 2):
+        texts.append(" ".join([f"x{i}" for i in range(changed)] + words[changed:]))
+    docs = documents(texts + ["something else entirely"])
+    lines = hashed_lines(docs).select("doc_id", "fp").toPandas().sort_values("doc_id")
+    fps, group = [int(x) for x in lines["fp"]], list(range(len(texts) + 1))
+    for a in range(len(texts)):
+        for b in range(a):
+            if bin((fps[a] ^ fps[b]) & (2**64 - 1)).count("1") <= 2:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    got = {r.doc_id: r.n_removed for r in find_repeated_lines(docs).collect()}
+    assert [got[i + 1] for i in range(len(group))] == [int(group.index(g) != i) for i, g in enumerate(group)]
+    assert sum(got.values()) > 0
