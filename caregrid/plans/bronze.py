@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,20 +107,23 @@ def load_feed(
 ) -> dict[str, int]:
     """Append the chosen deliveries (all present when None) of one feed; return rows appended per delivery.
 
-    The counts are observed on the rows as the write job writes them, so the
-    files are scanned once.
+    The counts are the growth of the deliveries' partitions, which Parquet
+    footers answer, so their cost does not depend on the number of deliveries.
+    One load at a time may write a feed.
     """
     batches = list(batch_ids) if batch_ids is not None else list_deliveries(spark, landing, feed.name)
     if not batches:
         return {}
-    rows = bronze_rows(spark, landing, feed, batches, now)
-    obs = Observation(f"bronze_{feed.name}")
-    observed = rows.observe(
-        obs, *[F.count_if(F.col("_batch_id") == F.lit(b)).alias(f"b{i}") for i, b in enumerate(batches)]
-    )
-    wh.append(observed, BRONZE, feed.bronze_table, PARTITION)
-    got = obs.get
-    return {b: int(got.get(f"b{i}", 0) or 0) for i, b in enumerate(batches)}
+
+    def stored() -> dict[str, int]:
+        loaded = wh.read_partitioned(BRONZE, feed.bronze_table, feed.bronze_schema)
+        counts = loaded.where(F.col("_batch_id").isin(batches)).groupBy("_batch_id").count()
+        return {r["_batch_id"]: r["count"] for r in counts.collect()}
+
+    before = stored()
+    wh.append(bronze_rows(spark, landing, feed, batches, now), BRONZE, feed.bronze_table, PARTITION)
+    after = stored()
+    return {b: after.get(b, 0) - before.get(b, 0) for b in batches}
 
 
 def load_report(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caregrid.entities import CHILD_ENTITIES, ENTITIES, FACT_ENTITIES, PATIENTS
+from caregrid.entities import CHILD_ENTITIES, ENCOUNTERS, ENTITIES, FACT_ENTITIES, PATIENTS
 from caregrid.plans import gold as G
 from caregrid.plans import marts as M
 from caregrid.plans import quality as Q
@@ -109,10 +109,19 @@ def silver_refresh(
             for e in CHILD_ENTITIES
         ]
     )
+    _check_silver(wh)
+    return _count_report(spark, _counts(silver_tables(wh)))
+
+
+def _check_silver(wh: Warehouse) -> None:
     silver = silver_tables(wh)
     wh.overwrite(Q.silver_quality_summary(silver), SILVER, "silver_quality_summary")
     wh.overwrite(Q.silver_integrity(silver), SILVER, "silver_integrity")
-    return _count_report(spark, _counts(silver))
+
+
+def _build_patient_dimension(wh: Warehouse) -> None:
+    patients = wh.read(SILVER, PATIENTS.silver_table)
+    wh.overwrite(G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient")
 
 
 def merge_patients_delivery(
@@ -120,20 +129,40 @@ def merge_patients_delivery(
 ) -> DataFrame:
     """Merge one newer patients delivery (already in bronze) into silver, then rebuild what depends on it.
 
-    The delivery's versions replace stored patients and new ids are added. A
-    merge only adds or updates ids, so child rows that named a then-unknown
-    patient may now be valid: the other silver tables are rebuilt against the
-    merged patients, and the patient dimension (whose keys renumber) and every
-    fact are rebuilt after them. Returns the merged silver patients.
+    The delivery's versions replace stored patients and new ids are added. With
+    a new id, child rows that named a then-unknown patient may now be valid and
+    patient keys renumber: the other silver tables, the dimensions and every fact
+    are rebuilt. Without one, only the patient dimension and the checks of silver
+    are. Returns the merged silver patients.
     """
     batch = read_bronze(wh, PATIENTS).where(F.col("_batch_id") == F.lit(batch_id))
-    merged = S.upsert_patients(wh.read(SILVER, PATIENTS.silver_table), batch, now)
-    wh.overwrite(merged, SILVER, PATIENTS.silver_table)
-    silver_refresh(spark, wh, now, rebuild_patients=False)
-    gold_refresh(spark, wh)
+    current = wh.read(SILVER, PATIENTS.silver_table)
+    known = current.count()
+    wh.overwrite(S.upsert_patients(current, batch, now), SILVER, PATIENTS.silver_table)
+    if wh.read(SILVER, PATIENTS.silver_table).count() > known:
+        silver_refresh(spark, wh, now, rebuild_patients=False)
+        gold_refresh(spark, wh)
+    else:
+        _check_silver(wh)
+        _build_patient_dimension(wh)
     return wh.read(SILVER, PATIENTS.silver_table)
 
 
+def merge_encounters_delivery(spark: SparkSession, wh: Warehouse, batch_id: str) -> DataFrame:
+    """Merge one encounters delivery (already in bronze) into silver encounters; returns them.
+
+    Every encounter that the delivery names gets its newest version in bronze, so
+    deliveries may be merged in any order and an older one changes nothing newer.
+    """
+    bronze = read_bronze(wh, ENCOUNTERS)
+    named = bronze.where(F.col("_batch_id") == F.lit(batch_id)).select("id")
+    patients = wh.read(SILVER, PATIENTS.silver_table)
+    current = wh.read(SILVER, ENCOUNTERS.silver_table)
+    merged = S.upsert_encounters(current, bronze.join(named, "id", "left_semi"), patients)
+    wh.overwrite(merged, SILVER, ENCOUNTERS.silver_table)
+    return wh.read(SILVER, ENCOUNTERS.silver_table)
+
+
 def _scratch(wh: Warehouse, layer: str, name: str):
     """Persist a DataFrame as an unregistered work table and return it read back."""
 
@@ -156,12 +185,9 @@ def gold_refresh(
     Returns ``table_name, records`` per gold table.
     """
     wh.create_namespaces([GOLD])
-    patients = wh.read(SILVER, PATIENTS.silver_table)
     run_all(
         [
-            lambda: wh.overwrite(
-                G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient"
-            ),
+            lambda: _build_patient_dimension(wh),
             lambda: wh.overwrite(G.dim_date(spark, start, end), GOLD, "dim_date"),
         ]
     )

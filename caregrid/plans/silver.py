@@ -148,9 +148,9 @@ def upsert_patients(current: DataFrame, bronze_batch: DataFrame, now: dt.datetim
 
 
 def upsert_encounters(current: DataFrame, bronze_batch: DataFrame, patients: DataFrame) -> DataFrame:
-    """Merge one newer encounters delivery into silver encounters.
+    """Merge bronze rows of some encounters into silver encounters.
 
-    The delivery's newest version of an encounter replaces the stored one and
+    The newest of the given versions of an encounter replaces the stored one and
     is then kept only if its patient is a silver patient, so an update naming
     an unknown patient deletes the encounter. Equal to a full rebuild against
     the same patients; merging the same delivery twice changes nothing.

@@ -8,7 +8,8 @@ named ``batch_id=<label>``, holding one or more headered comma-separated files::
     <landing>/encounters/batch_id=batch_001/...
 
 Cells bind by position to the feed's fixed schema (the header names are not
-used), an unparsable or empty cell becomes NULL and its row stays, short rows
+used), an unparsable or empty cell becomes NULL and its row stays (a quoted
+empty text stays an empty text), short rows
 are NULL-padded and extra cells are dropped. The delivery label is read from the
 folder name, so it is never a column of the file.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,9 @@ from caregrid.sources.paths import join_path, list_dir
 #: Folder-name prefix of one delivery inside a feed folder.
 DELIVERY_PREFIX = "batch_id="
 
+#: Stands for a quoted empty text while a file is parsed, because Spark reads both that and an empty cell as NULL.
+EMPTY_TEXT = "\x00empty\x00"
+
 #: Reader options of the delivered files: RFC 4180 quoting, permissive parsing,
 #: and padding kept exactly as delivered.
 CSV_OPTIONS: Mapping[str, str] = {
@@ -35,9 +39,22 @@ CSV_OPTIONS: Mapping[str, str] = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": EMPTY_TEXT,
 }
 
 
+def text_cells(schema: T.StructType) -> list[Column]:
+    """The columns of ``schema`` as parsed with ``CSV_OPTIONS``, with quoted empty texts put back."""
+
+    def cell(field: T.StructField) -> Column:
+        col = F.col(f"`{field.name}`")
+        if not isinstance(field.dataType, T.StringType):
+            return col
+        return F.when(col == EMPTY_TEXT, F.lit("")).otherwise(col).alias(field.name)
+
+    return [cell(f) for f in schema.fields]
+
+
 def read_typed_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -52,7 +69,7 @@ def read_typed_csv(
     reader = spark.read.options(**CSV_OPTIONS)
     if options:
         reader = reader.options(**options)
-    return reader.schema(schema).csv(paths)
+    return reader.schema(schema).csv(paths).select(*text_cells(schema))
 
 
 def feed_dir(landing: str, feed: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caregrid.entities import ENTITIES, Entity
 from caregrid.plans.bronze import BRONZE, PARTITION, stamp_bronze, streamed_table
-from caregrid.sources.feeds import CSV_OPTIONS
+from caregrid.sources.feeds import CSV_OPTIONS, text_cells
 from caregrid.sources.paths import join_path
 from caregrid.sources.tables import Warehouse
 
@@ -38,7 +38,7 @@ def read_feed_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(join_path(arrivals, feed.name))
     return raw.select(
-        *[F.col(f"`{f.name}`") for f in feed.schema.fields],
+        *text_cells(feed.schema),
         F.col("batch_id").alias("_delivery"),
         F.col("_metadata.file_path").alias("_source_file"),
     )

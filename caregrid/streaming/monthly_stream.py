@@ -1,255 +1,79 @@
 """Monthly encounter counts and claim costs kept current as encounter deliveries stream in.
 
-Delivered encounter rows are cleaned by the silver rules (id and patient
-present), flagged with whether their patient is a silver patient (a
-stream-static join), and placed on the UTC calendar month of their start.
-A stateful operator keyed by encounter id keeps each encounter's current
-version (greatest ``_batch_id``, then smallest ``_record_hash``, then the
-remaining columns) in Spark's state store. When a micro-batch brings a newer
-version, the operator emits minus the old version's contribution and plus the
-new one's; a contribution is one encounter, its cost and one costed row in the
-version's month, and nothing when its patient is unknown or its day is outside
-the calendar. So a resend moves an encounter between months or removes it, and
-a late row updates an old month. Only the keys a micro-batch touches are read
-or written, whatever the number of encounters seen before.
-
-The signed deltas are summed per month in each micro-batch and added to the
-month totals, an exact decimal table that is small (one row per month). The
-totals of every micro-batch are written to a folder of their own epoch,
-computed from the last committed epoch before it, so a micro-batch that Spark
-replays after a failure recomputes the same result.
+A streaming aggregate keeps each encounter's newest delivered version (greatest
+``_batch_id``, then smallest ``_record_hash``, then the remaining columns) and
+appends the versions that a micro-batch touched to a version table. The month
+totals take the newest version of each encounter from there, drop encounters
+without a silver patient, and are computed like the monthly encounters mart. So a
+resend moves an encounter between months or removes it, a late row updates an old
+month, and an encounter counts as soon as its patient is known. A micro-batch
+costs what its own rows cost, and one that Spark replays after a failure only
+appends versions again that are there already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from caregrid.entities import ENCOUNTERS
-from caregrid.functions.calendar import utc_date
-from caregrid.functions.money import MONEY, round_money
-from caregrid.operators.transforms import require_not_null, standardize_text
+from caregrid.operators.joins import enforce_reference
+from caregrid.operators.transforms import require_not_null
 from caregrid.plans.bronze import stamp_bronze
-from caregrid.plans.gold import CALENDAR_END, CALENDAR_START
-from caregrid.plans.silver import conform, text_rules
-from caregrid.sources import paths as P
+from caregrid.plans.gold import CALENDAR_END, CALENDAR_START, dim_date
+from caregrid.plans.marts import monthly_encounters
+from caregrid.plans.silver import conform
+from caregrid.sources.paths import exists
 from caregrid.streaming.bronze_stream import read_feed_stream
 
-_EPOCH = "epoch-"
-_DONE = "_COMMITTED"
-
-# The per-encounter function runs in Python workers. Shipping this module's
-# functions by value means executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-#: Columns that break ties between versions of one delivery and hash, in order.
-TIE_COLUMNS = [c for c in ENCOUNTERS.silver_columns if c != "encounter_id"]
-
-MONTH_STATE = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("total_encounters", T.LongType()),
-        T.StructField("cost_sum", T.DecimalType(38, 8)),
-        T.StructField("costed", T.LongType()),
-    ]
-)
+#: The columns that tell apart versions of one delivery and hash, in order.
+VERSION_COLUMNS = [f.silver for f in ENCOUNTERS.fields if f.silver not in (None, "encounter_id")]
 
-DELTA = T.StructType(
+VERSIONS = T.StructType(
     [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("cost", T.DoubleType()),
+        T.StructField("encounter_id", T.StringType()),
+        T.StructField(
+            "version",
+            T.StructType(
+                [T.StructField("age", T.StringType()), T.StructField("_record_hash", T.StringType())]
+                + [T.StructField(c, ENCOUNTERS.silver_types[c]) for c in VERSION_COLUMNS]
+            ),
+        ),
     ]
 )
 
 
-def _version_schema() -> T.StructType:
-    types = ENCOUNTERS.silver_types
-    fields = [T.StructField("_batch_id", T.StringType()), T.StructField("_record_hash", T.StringType())]
-    fields += [T.StructField(c, types[c]) for c in TIE_COLUMNS]
-    fields += [T.StructField("__year", T.IntegerType()), T.StructField("__month", T.IntegerType())]
-    return T.StructType(fields)
-
-
-#: State kept per encounter id: its current version and the month it counts in.
-VERSION = _version_schema()
-VERSION_COLUMNS = [f.name for f in VERSION.fields]
-_COST = 2 + TIE_COLUMNS.index("total_claim_cost")
-
-
-def prepare_versions(
-    rows: DataFrame, patients: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
-) -> DataFrame:
-    """Cleaned encounter versions with the month they count in (NULL when they do not count)."""
-    cleaned = standardize_text(
-        require_not_null(conform(rows, ENCOUNTERS), ENCOUNTERS.required), text_rules(ENCOUNTERS)
-    )
-    known = patients.select(F.col("patient_id").alias("__pid"), F.lit(True).alias("__known"))
-    flagged = cleaned.join(known, cleaned["patient_id"] == known["__pid"], "left")
-    day = utc_date(F.col("start_datetime"))
-    counts = F.col("__known").isNotNull() & day.between(F.lit(start), F.lit(end))
-    return flagged.select(
-        "encounter_id",
-        *[c for c in VERSION_COLUMNS if not c.startswith("__")],
-        F.when(counts, F.year(day)).cast("int").alias("__year"),
-        F.when(counts, F.month(day)).cast("int").alias("__month"),
-    )
-
-
-def _clean(v):
-    """A plain Python value: NULLs (None, NaN, NaT) become None, pandas timestamps datetimes."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return None if v != v else v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _order_key(version: tuple) -> tuple:
-    """Greatest batch first, then smallest hash, then the other columns ascending with NULL first."""
-    batch, rhash, *rest = version[: 2 + len(TIE_COLUMNS)]
-    inverted = tuple(-ord(ch) for ch in batch) + (1,)
-    return (inverted, rhash, tuple((v is not None, v if v is not None else 0) for v in rest))
-
+def _descending(text: str) -> Column:
+    """Text that sorts in the opposite order of column ``text``."""
+    return F.concat(F.translate(F.hex(F.encode(text, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
-def _as_state(version: tuple) -> tuple:
-    """The version with its month fields as ints, as the state schema stores them."""
-    year, month = version[-2], version[-1]
-    return version[:-2] + (None if year is None else int(year), None if month is None else int(month))
 
-
-def _track_versions(key, batches, state):
-    """Keep one encounter's newest version; emit the change of its month contribution."""
-    candidates = []
-    for pdf in batches:
-        positions = [pdf.columns.get_loc(c) for c in VERSION_COLUMNS]
-        for rec in pdf.to_numpy(dtype=object).tolist():
-            candidates.append(_as_state(tuple(_clean(rec[i]) for i in positions)))
-    old = _as_state(tuple(_clean(v) for v in state.get)) if state.exists else None
-    if old is not None:
-        candidates.append(old)
-    winner = min(candidates, key=_order_key)
-    if old is not None and _order_key(winner) == _order_key(old):
-        return
-    state.update(winner)
-    year, month, sign, cost = [], [], [], []
-    for version, change in ((old, -1), (winner, 1)):
-        if version is not None and version[-2] is not None:
-            year.append(version[-2])
-            month.append(version[-1])
-            sign.append(change)
-            cost.append(version[_COST])
-    if sign:
-        yield pd.DataFrame({"year": year, "month": month, "sign": sign, "cost": cost})
-
-
-class MonthlyEncounterTotals:
-    """Epoch-versioned month totals under ``root``, updated from signed deltas.
-
-    Each attempt at an epoch writes a folder of its own and marks it committed
-    when done; a replayed epoch writes a new attempt, so nothing is ever
-    overwritten, and attempts of one epoch hold equal totals.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self) -> list[tuple[int, str]]:
-        """(epoch, folder) of every committed attempt, in epoch order."""
-        out = []
-        for name, is_dir in P.list_dir(self.spark, self.root):
-            if not (is_dir and name.startswith(_EPOCH)):
-                continue
-            number = name[len(_EPOCH):].split("-", 1)[0]
-            if number.isdigit() and P.exists(self.spark, P.join_path(self.root, name, _DONE)):
-                out.append((int(number), name))
-        return sorted(out)
-
-    def committed_epochs(self) -> list[int]:
-        return sorted({e for e, _ in self._committed()})
-
-    def _latest_before(self, epoch: int | None) -> str | None:
-        done = [folder for e, folder in self._committed() if epoch is None or e < epoch]
-        return done[-1] if done else None
-
-    def _read(self, folder: str | None) -> DataFrame:
-        if folder is None:
-            return self.spark.createDataFrame([], MONTH_STATE)
-        return self.spark.read.schema(MONTH_STATE).parquet(P.join_path(self.root, folder, "months"))
-
-    def apply(self, deltas: DataFrame, epoch: int) -> None:
-        """Add one micro-batch of signed deltas as epoch ``epoch``."""
-        signed = deltas.select(
-            "year",
-            "month",
-            F.col("sign").cast("long").alias("total_encounters"),
-            (F.col("cost").cast(MONEY) * F.col("sign")).cast(T.DecimalType(38, 8)).alias("cost_sum"),
-            F.when(F.col("cost").isNotNull(), F.col("sign")).otherwise(F.lit(0)).cast("long").alias("costed"),
-        )
-        months = (
-            self._read(self._latest_before(epoch))
-            .unionByName(signed)
-            .groupBy("year", "month")
-            .agg(
-                F.sum("total_encounters").alias("total_encounters"),
-                F.sum("cost_sum").cast(T.DecimalType(38, 8)).alias("cost_sum"),
-                F.sum("costed").alias("costed"),
-            )
-            .where(F.col("total_encounters") > 0)
-        )
-        attempt = P.join_path(self.root, f"{_EPOCH}{epoch:09d}-{uuid.uuid4().hex[:12]}")
-        months.write.mode("errorifexists").parquet(P.join_path(attempt, "months"))
-        P.write_text(self.spark, P.join_path(attempt, _DONE), str(epoch))
-
-    def monthly(self) -> DataFrame:
-        """The current month totals in the layout of the monthly encounters mart."""
-        months = self._read(self._latest_before(None))
-        first_day = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-        # The scale of the batch mart's exact mean, so that both round alike.
-        mean = (F.col("cost_sum").cast(MONEY) / F.col("costed").cast("decimal(18,0)")).cast("decimal(32,12)")
-        return months.select(
-            "year",
-            "month",
-            F.date_format(first_day, "MMMM").alias("month_name"),
-            "total_encounters",
-            F.when(F.col("costed") > 0, round_money(F.col("cost_sum"))).alias("total_cost"),
-            F.when(F.col("costed") > 0, round_money(mean)).alias("average_cost"),
-        ).orderBy("year", "month")
+def newest_versions(bronze: DataFrame) -> DataFrame:
+    """``encounter_id`` and its newest ``version``, for a stream or a table of bronze encounters."""
+    rows = require_not_null(conform(bronze, ENCOUNTERS), ENCOUNTERS.required)
+    version = F.struct(_descending("_batch_id").alias("age"), "_record_hash", *VERSION_COLUMNS)
+    return rows.groupBy("encounter_id").agg(F.min(version).alias("version"))
 
 
 def start_monthly_encounter_stream(
     spark: SparkSession,
-    totals: MonthlyEncounterTotals,
-    patients: DataFrame,
+    versions: str,
     arrivals: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the encounter files arriving under ``arrivals``; state lives in ``checkpoint``."""
+    """Start the stream from the encounter files under ``arrivals`` to the table in folder ``versions``."""
     rows = stamp_bronze(read_feed_stream(spark, arrivals, ENCOUNTERS, max_files_per_trigger), ENCOUNTERS)
-    versions = prepare_versions(rows, patients)
-    deltas = versions.groupBy("encounter_id").applyInPandasWithState(
-        _track_versions, DELTA, VERSION, "append", GroupStateTimeout.NoTimeout
-    )
     writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(lambda df, epoch: totals.apply(df, int(epoch)))
+        newest_versions(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda touched, _: touched.write.mode("append").parquet(versions))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -257,3 +81,17 @@ def start_monthly_encounter_stream(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def monthly_totals(
+    spark: SparkSession,
+    versions: str,
+    patients: DataFrame,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+) -> DataFrame:
+    """The month totals of all encounters streamed so far, in the layout of the monthly encounters mart."""
+    seen = spark.read.schema(VERSIONS).parquet(versions) if exists(spark, versions) else spark.createDataFrame([], VERSIONS)
+    newest = seen.groupBy("encounter_id").agg(F.min("version").alias("version")).select("encounter_id", "version.*")
+    known = enforce_reference(newest, patients, "patient_id")
+    return monthly_encounters(known, dim_date(spark, start, end)).orderBy("year", "month")

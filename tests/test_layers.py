@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from caregrid.entities import ENCOUNTERS, PATIENTS
 from caregrid.plans import bronze as B
 from caregrid.plans import gold as G
+from caregrid.plans import pipeline as P
 from caregrid.plans import silver as S
 from caregrid.sources.tables import Warehouse
 
@@ -161,3 +162,33 @@ def test_merging_a_patients_delivery_equals_a_full_rebuild_downstream(spark, wor
     for t in ("dim_patient", "fact_encounter", "fact_condition"):
         a, b = wh.read("gold", t), full.read("gold", t)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
+
+
+def test_encounter_deliveries_merge_in_any_order(spark, workdir):
+    landing = f"{workdir}/landing"
+    wh = Warehouse(spark, f"{workdir}/wh", prefix="t_any_order")
+    write_delivery(landing, "patients", "b1", [patient_row("p1")])
+    write_delivery(landing, "encounters", "b1", [row("encounters", id="e1", patient="p1", code="old"), row("encounters", id="e2", patient="p1", code="only")])
+    write_delivery(landing, "encounters", "b2", [row("encounters", id="e1", patient="p1", code="new")])
+    report = B.bronze_load(spark, wh, landing, [PATIENTS, ENCOUNTERS])
+    assert {(r.table_name, r._batch_id): r.records for r in report.collect()} == {("patients", "b1"): 1, ("encounters", "b1"): 2, ("encounters", "b2"): 1}
+    patients = S.slv_patients(B.read_bronze(wh, PATIENTS))
+    wh.overwrite(patients, "silver", "slv_patients")
+    wh.overwrite(S.slv_encounters(B.read_bronze(wh, ENCOUNTERS).limit(0), patients), "silver", "slv_encounters")
+    for batch in ("b2", "b1"):
+        merged = P.merge_encounters_delivery(spark, wh, batch)
+    assert sorted((r.encounter_id, r.encounter_code) for r in merged.collect()) == [("e1", "new"), ("e2", "only")]
+
+
+def test_a_patients_delivery_without_new_ids_leaves_facts_alone(spark, workdir):
+    landing = f"{workdir}/landing"
+    wh = Warehouse(spark, f"{workdir}/wh", prefix="t_no_new_ids")
+    write_delivery(landing, "patients", "b1", [patient_row("p1", gender="f"), patient_row("p2", gender="m")])
+    write_delivery(landing, "encounters", "b1", [row("encounters", id="e1", patient="p2")])
+    P.warehouse_full_run(spark, wh, landing)
+    facts = wh.read("gold", "fact_encounter").inputFiles()
+    write_delivery(landing, "patients", "b2", [patient_row("p2", gender="x")])
+    B.bronze_load(spark, wh, landing, [PATIENTS], ["b2"])
+    P.merge_patients_delivery(spark, wh, "b2")
+    assert {r.patient_id: r.gender for r in wh.read("gold", "dim_patient").collect()} == {"p1": "F", "p2": "X"}
+    assert wh.read("gold", "fact_encounter").inputFiles() == facts

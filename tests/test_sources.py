@@ -28,7 +28,7 @@ def test_permissive_parsing_keeps_rows(spark, workdir):
     assert tuple(rows[0]) == (None, None, None, " keep ")
     assert tuple(rows[1]) == (dt.date(2020, 1, 2), 1.5, 3, None)  # short row padded
     assert tuple(rows[2]) == (dt.date(2020, 1, 3), 2.5, 4, "a")  # extra cell dropped
-    assert tuple(rows[3]) == (None, None, None, None)  # empty cells are NULL
+    assert tuple(rows[3]) == (None, None, None, "")  # empty cells are NULL, a quoted empty text is none
 
 
 def test_columns_bind_by_position(spark, workdir):

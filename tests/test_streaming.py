@@ -3,11 +3,11 @@
 
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from caregrid.entities import ENCOUNTERS
 from caregrid.plans import bronze as B
+from caregrid.plans import silver as S
 from caregrid.sources.tables import Warehouse
 from caregrid.streaming import monthly_stream as M
 from caregrid.streaming.bronze_stream import ingest_available, stream_load_report
@@ -15,45 +15,37 @@ from caregrid.streaming.bronze_stream import ingest_available, stream_load_repor
 from helpers import row, write_delivery
 
 
-class FakeState:
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, v):
-        self.value = v
-
-
-def _version(batch, rhash, year, month, cost):
-    values = {c: None for c in M.VERSION_COLUMNS}
-    values.update({"_batch_id": batch, "_record_hash": rhash, "__year": year, "__month": month,
-                   "total_claim_cost": cost, "patient_id": "p"})
-    return pd.DataFrame([[ "e1", *[values[c] for c in M.VERSION_COLUMNS]]], columns=["encounter_id", *M.VERSION_COLUMNS])
-
-
-def _deltas(state, pdf):
-    out = list(M._track_versions(("e1",), iter([pdf]), state))
-    return sorted(tuple(r) for df in out for r in df.itertuples(index=False, name=None))
-
-
-def test_versions_move_retract_and_ignore_older_rows():
-    state = FakeState()
-    assert _deltas(state, _version("b1", "h", 2015, 1, 10.0)) == [(2015, 1, 1, 10.0)]
-    # a resend in a later delivery moves the encounter to another month
-    assert _deltas(state, _version("b2", "h2", 2015, 3, 12.5)) == [(2015, 1, -1, 10.0), (2015, 3, 1, 12.5)]
-    # a late row of an older delivery does not replace the newer version
-    assert _deltas(state, _version("b1", "a", 2016, 1, 1.0)) == []
-    # an update naming an unknown patient (no month) removes the encounter
-    assert _deltas(state, _version("b3", "z", None, None, 3.0)) == [(2015, 3, -1, 12.5)]
-    # the same version again changes nothing
-    assert _deltas(state, _version("b3", "z", None, None, 3.0)) == []
+def test_versions_move_retract_and_ignore_older_rows(spark, workdir):
+    patients = spark.createDataFrame([("p",)], "patient_id string")
+    steps = [
+        ("b1", "p", "2015-01-02T00:00:00Z", "10.00", [(2015, 1, 1, 10.0)]),
+        # a resend in a later delivery moves the encounter to another month
+        ("b2", "p", "2015-03-02T00:00:00Z", "12.50", [(2015, 3, 1, 12.5)]),
+        # a late row of an older delivery does not replace the newer version
+        ("b1", "p", "2016-01-02T00:00:00Z", "1.00", [(2015, 3, 1, 12.5)]),
+        # an update naming an unknown patient removes the encounter
+        ("b3", "ghost", "2015-03-02T00:00:00Z", "3.00", []),
+        # the same version again changes nothing
+        ("b3", "ghost", "2015-03-02T00:00:00Z", "3.00", []),
+    ]
+    for number, (batch, patient, start, cost, expected) in enumerate(steps):
+        landing = f"{workdir}/landing-{number}"
+        write_delivery(landing, "encounters", batch, [row("encounters", id="e1", patient=patient, start=start, total_claim_cost=cost)])
+        M.newest_versions(B.bronze_rows(spark, landing, ENCOUNTERS)).write.mode("append").parquet(f"{workdir}/versions")
+        got = M.monthly_totals(spark, f"{workdir}/versions", patients).collect()
+        assert [(r.year, r.month, r.total_encounters, r.total_cost) for r in got] == expected
+
+
+def test_streamed_versions_are_ordered_like_silver(spark, workdir):
+    rows = [(batch, cost) for batch in ("b1", "b10", "b2", "b", "ä") for cost in ("1.00", "2.00", "3.00")]
+    for size in range(1, len(rows) + 1, 3):
+        landing = f"{workdir}/landing-{size}"
+        for number, (batch, cost) in enumerate(rows[:size]):
+            write_delivery(landing, "encounters", batch, [row("encounters", id="e", patient="p", total_claim_cost=cost)], f"{number}.csv")
+        bronze = B.bronze_rows(spark, landing, ENCOUNTERS)
+        silver = S.clean_child(bronze, ENCOUNTERS).first()
+        streamed = M.newest_versions(bronze).select("version.*").first()
+        assert (streamed._record_hash, streamed.total_claim_cost) == (silver._record_hash, silver.total_claim_cost)
 
 
 def test_stream_ingest_loads_each_file_once_across_restarts(spark, workdir):
@@ -74,21 +66,28 @@ def test_stream_ingest_loads_each_file_once_across_restarts(spark, workdir):
 def test_monthly_stream_equals_batch_totals(spark, workdir):
     arrivals = f"{workdir}/arrivals"
     patients = spark.createDataFrame([("p1",), ("p2",)], "patient_id string")
-    totals = M.MonthlyEncounterTotals(spark, f"{workdir}/totals")
+    versions = f"{workdir}/versions"
     write_delivery(arrivals, "encounters", "b1", [
         row("encounters", id="e1", patient="p1", start="2015-01-02T00:00:00Z", total_claim_cost="10.00"),
         row("encounters", id="e2", patient="p2", start="2015-01-05T00:00:00Z", total_claim_cost="5.01"),
     ])
-    q = M.start_monthly_encounter_stream(spark, totals, patients, arrivals, f"{workdir}/ck")
+    q = M.start_monthly_encounter_stream(spark, versions, arrivals, f"{workdir}/ck")
     q.awaitTermination()
     write_delivery(arrivals, "encounters", "b2", [
         row("encounters", id="e1", patient="p1", start="2015-02-02T00:00:00Z", total_claim_cost="7.00"),
         row("encounters", id="e2", patient="ghost", start="2015-01-05T00:00:00Z"),
     ])
-    q = M.start_monthly_encounter_stream(spark, totals, patients, arrivals, f"{workdir}/ck")
+    q = M.start_monthly_encounter_stream(spark, versions, arrivals, f"{workdir}/ck")
     q.awaitTermination()
-    assert [tuple(r) for r in totals.monthly().collect()] == [(2015, 2, "February", 1, 7.0, 7.0)]
-
+    write_delivery(arrivals, "encounters", "b10", [
+        row("encounters", id="e1", patient="p1", start="2015-03-02T00:00:00Z", total_claim_cost="9.00"),
+    ])
+    M.start_monthly_encounter_stream(spark, versions, arrivals, f"{workdir}/ck").awaitTermination()
+    # b10 sorts before b2, so e1 keeps its version of b2
+    assert [tuple(r) for r in M.monthly_totals(spark, versions, patients).collect()] == [(2015, 2, "February", 1, 7.0, 7.0)]
+    later = patients.union(spark.createDataFrame([("ghost",)], "patient_id string"))
+    months = [(r.month, r.total_encounters) for r in M.monthly_totals(spark, versions, later).collect()]
+    assert months == [(1, 1), (2, 1)]
 
 
 def test_batch_and_stream_loads_share_a_bronze_table_and_late_files_count(spark, workdir):
