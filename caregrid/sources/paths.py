@@ -31,30 +31,3 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     if not fs.exists(jpath):
         return []
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(jpath)]
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.mkdirs(jpath)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small text file (a marker); fails if the file exists."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
