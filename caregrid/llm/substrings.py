@@ -4,8 +4,9 @@ A passage of ``window`` words is repeated if the same words start anywhere else.
 Comparing all passages would move the corpus many times over, so a first pass
 finds where repeats can be at all. Each window names an anchor, the short word
 group inside it with the smallest hash: equal windows have equal anchors, and one
-anchor serves many neighbouring windows. Only windows whose anchor occurs twice
-are then counted exactly, by hash.
+anchor serves many neighbouring windows, a segment. Only windows whose anchor
+occurs twice are then counted exactly, by hash: first whole segments, which
+copies of a passage share, then the windows of segments that occur once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.llm.storage import stored
 from caregrid.llm.tokens import by_bytes
 
 ANCHOR = 8
@@ -98,9 +100,9 @@ def repeated_windows(docs: DataFrame, window: int = 35, filter_bits: int = 26) -
         for rows, owner, at, hashes, best, anchors in _batches(batches, window):
             slot = anchors[best].view(np.uint64) >> np.uint64(64 - filter_bits)
             known = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)).astype(np.int64)) & 1 == 1
-            # Neighbouring windows travel as one row: where the first starts, and their hashes.
-            owner, at, hashes = owner[known], at[known], hashes[known]
-            cut = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
+            # Neighbouring windows with one anchor travel as one row: where the first starts, and their hashes.
+            owner, at, hashes, best = owner[known], at[known], hashes[known], best[known]
+            cut = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(best, prepend=-1) != 0))
             for a in range(0, len(cut), 50_000):
                 some = cut[a : a + 50_000]
                 end = cut[a + 50_000] if a + 50_000 < len(cut) else len(at)
@@ -111,13 +113,18 @@ def repeated_windows(docs: DataFrame, window: int = 35, filter_bits: int = 26) -
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Read twice, because computing the rows again is cheaper than the disk that they would take.
-    runs = texts.mapInArrow(windows, f"doc_id {kind}, text_hash bigint, start int, hashes array<bigint>")
-    # Copies share whole runs: those are counted once each, with their number.
-    counted = runs.groupBy("hashes").agg(F.count(F.lit(1)).alias("n"))
-    repeated = counted.select(F.explode("hashes").alias("hash"), "n").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1")
-    single = runs.select("doc_id", "text_hash", "start", F.posexplode("hashes").alias("at", "hash"))
-    found = single.join(repeated.select("hash"), "hash")
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.col("start") + F.col("at")).alias("starts"))
+    segments = texts.mapInArrow(windows, f"doc_id {kind}, text_hash bigint, start int, hashes array<bigint>")
+    # Inside a shared passage all its copies have equal segments: each is counted and searched once.
+    counted = stored(segments.groupBy("hashes").agg(F.count(F.lit(1)).alias("n")))
+    windows_of = counted.select(F.explode("hashes").alias("hash"), "n").groupBy("hash")
+    repeated = stored(windows_of.agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
+    segment = F.xxhash64("hashes").alias("segment")
+    whole = counted.filter("n > 1").select(segment, F.sequence(F.lit(0), F.size("hashes") - 1).alias("places"))
+    single = counted.filter("n = 1").select(segment, F.posexplode("hashes").alias("place", "hash"))
+    partly = single.join(repeated, "hash").groupBy("segment").agg(F.collect_list("place").alias("places"))
+    found = segments.select("doc_id", "text_hash", "start", segment).join(whole.union(partly), "segment")
+    starts = F.transform("places", lambda place: place + F.col("start"))
+    return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list(starts)).alias("starts"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
