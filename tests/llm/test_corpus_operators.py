@@ -55,6 +55,13 @@ def test_repeated_passages_match_brute_force(documents):
         assert (got[i + 1].n_words, got[i + 1].n_removed, got[i + 1].kept) == (len(words), len(gone), left)
 
 
+def test_passages_of_repeated_rows_and_empty_tables(documents):
+    docs = documents([LONG, "r " * 40])
+    assert remove_repeated_passages(docs.limit(0)).count() == 0
+    got = sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(docs.union(docs)).collect())
+    assert got == [(1, 120), (1, 120), (2, 40), (2, 40)]
+
+
 def test_lines_that_repeat_or_nearly_repeat_go(documents):
     words = LONG.split()
     near = " ".join([*words[:60], "changed", *words[61:]])
