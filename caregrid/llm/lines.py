@@ -1,29 +1,22 @@
 """Fuzzy line deduplication across a corpus, in DataFrame operations only.
 
-Lines are normalised and given a SimHash. Different lines whose hashes are near
-meet in a join on blocks of hash bits (if few bits differ, some blocks are
-untouched), and their edit similarity is verified. Of every connected group of
-lines only the first occurrence stays.
+Lines are normalised. Different lines that are alike enough always share one of
+their rarest runs of consecutive words, because few edits can't break all of
+them. Lines that share such a run meet in a join, and their edit similarity is
+verified. Of every connected group of lines only the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.components import connected_components
 from caregrid.llm.storage import stored
 
-#: A bigint holds three counters of 21 bits; 21 of them count the 63 bits of a SimHash.
-WIDTH = 21
-FIELDS = 1 | 1 << WIDTH | 1 << 2 * WIDTH
-#: First bit and number of bits of the four blocks of a hash; at most two changed bits leave two blocks untouched.
-BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 15))
-MOST_BITS = 2
 PLACE = ("doc_id", "text_hash", "line_no")
+#: Keeps products such as 0.2 * 5 from falling just under the whole number they stand for.
+TINY = 1e-9
 
 
 def normalised(line: Column | str) -> Column:
@@ -32,65 +25,69 @@ def normalised(line: Column | str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    """Place, normalised ``text`` and its hash ``line`` of every line that has a word."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return texts.select(*PLACE, normalised("line").alias("line"))
-
-
-def _simhash(words: str, counters: list[str]) -> Column:
-    """The 63 majority bits of the packed counters."""
+    lines = texts.select(*PLACE, normalised("line").alias("text")).filter("text != ''")
+    return lines.select(*PLACE, "text", F.xxhash64("text").alias("line"))
 
-    def bit(counter: str, shift: int, field: int) -> Column:
-        count = F.shiftright(counter, field * WIDTH).bitwiseAND(F.lit((1 << WIDTH) - 1))
-        return F.when(count * 2 > F.col(words), F.lit(1 << (shift + field * WIDTH))).otherwise(F.lit(0))
 
-    bits = [bit(c, shift, field) for shift, c in enumerate(counters) for field in range(3)]
-    return reduce(Column.bitwiseOR, bits)
+def _runs(distinct: DataFrame, size: int) -> DataFrame:
+    """Hash ``run`` of every ``size`` consecutive words of each line; runs reach over both ends, so a line has ``words + size - 1``."""
+    ends = F.lit(" " * (size - 1))
+    lines = distinct.select("line", "words", F.split(F.concat(ends, "text", ends), " ").alias("padded"))
+    placed = lines.select("line", "words", "padded", F.posexplode("padded").alias("at", "word")).filter(F.col("at") < F.col("words") + size - 1)
+    return placed.select("line", "words", F.xxhash64(*[F.get("padded", F.col("at") + i) for i in range(size)]).alias("run"))
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """Place, content hash ``line``, number of ``words`` and SimHash ``fp`` of every line that has a word.
+def _rare_runs(distinct: DataFrame, similarity: float) -> DataFrame:
+    """``line``, ``words`` and the runs (``key``) of which two lines that are alike share at least one.
 
-    The counters hold lines of up to two million words; longer ones may get a
-    SimHash that finds only their exact copies.
+    An edit breaks at most ``size`` runs, so at most ``size * (1 - similarity)``
+    runs a word are missing from a line's match. With all runs in one order, the
+    first that both lines have comes after no more than these. The rarest come
+    first; runs that occur once take their places, but need no comparison.
     """
-    counters = [f"c{i}" for i in range(WIDTH)]
-    words = _lines(docs).select(*PLACE, F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word"))
-    words = words.filter(F.col("word") != "")
-    words = words.select(*PLACE, "line", F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftright("h", i).bitwiseAND(F.lit(FIELDS))).alias(c) for i, c in enumerate(counters)]
-    counted = words.groupBy(*PLACE, "line").agg(F.count(F.lit(1)).alias("words"), *sums)
-    return counted.select(*PLACE, "line", "words", _simhash("words", counters).alias("fp"))
-
-
-def _sharing(distinct: DataFrame) -> DataFrame:
-    """Every line under each pair of hash blocks (``blocks``, ``key``) that it shares with others.
-
-    ``head`` is the smallest line that shares them.
-    """
-    masks = [sum(((1 << size) - 1) << start for start, size in pair) for pair in combinations(BLOCKS, 2)]
-    keys = [F.struct(F.lit(n).alias("blocks"), F.xxhash64(F.lit(n), F.col("fp").bitwiseAND(F.lit(m))).alias("key")) for n, m in enumerate(masks)]
-    keyed = distinct.select(F.explode(F.array(*keys)).alias("k"), "line", "fp").select("k.*", "line", "fp")
-    shared = keyed.groupBy("key").agg(F.min(F.struct("line", "fp")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    unlike = 1 - similarity
+    size = max(1, min(3, int(0.6 / max(unlike, TINY) + TINY)))
+    # Shorter lines can't lose or gain a word and stay alike.
+    runs = _runs(distinct.filter(F.col("words") * unlike >= similarity - TINY), size)
+    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    found = runs.join(often, "run").groupBy("line", "words")
+    found = found.agg(F.count(F.lit(1)).alias("often"), F.sort_array(F.collect_set(F.struct("n", "run"))).alias("runs"))
+    once = F.col("words") + size - 1 - F.col("often")
+    most = F.floor(F.col("words") * size * unlike + TINY) + 1 - once
+    return found.select("line", "words", F.explode(F.slice("runs", F.lit(1), F.greatest(most, F.lit(0)).cast("int"))).alias("r")).select(
+        "line", "words", F.col("r.run").alias("key")
+    )
+
+
+def _sharing(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Every line under each rare run (``key``) that it shares with others; ``head`` is the smallest line that shares it."""
+    keyed = stored(_rare_runs(distinct, similarity))
+    shared = keyed.groupBy("key").agg(F.min(F.struct("line", "words")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return keyed.join(shared.select("key", "head"), "key")
 
 
-def _near(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= MOST_BITS
+def _as_long(one: str, other: str, similarity: float) -> Column:
+    """Whether two numbers of words differ by no more than the edits allowed."""
+    return F.least(one, other) >= F.greatest(one, other) * similarity - TINY
 
 
-def _near_heads(sharing: DataFrame) -> DataFrame:
-    """Pairs of a line and a near head of its blocks: at most one for each pair of blocks, however many lines share them."""
-    pairs = sharing.select(F.col("head.line").alias("a"), F.col("head.fp").alias("fp_a"), F.col("line").alias("b"), "fp")
-    return pairs.filter((F.col("a") != F.col("b")) & _near("fp_a", "fp")).select("a", "b").distinct()
+def _near_heads(sharing: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and the head of a run: at most one for each run of a line, however many lines share it."""
+    pairs = sharing.select(F.col("head.line").alias("a"), F.col("head.words").alias("words_a"), F.col("line").alias("b"), "words")
+    return pairs.filter((F.col("a") != F.col("b")) & _as_long("words_a", "words", similarity)).select("a", "b").distinct()
 
 
-def _near_elsewhere(sharing: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of near lines that ``groups`` (``node``, ``root``) does not connect yet."""
-    rooted = sharing.join(groups, sharing["line"] == groups["node"], "left").select("key", "line", "fp", F.coalesce("root", "line").alias("root"))
+def _near_elsewhere(sharing: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines that share a run and that ``groups`` (``node``, ``root``) does not connect yet."""
+    rooted = sharing.join(groups, sharing["line"] == groups["node"], "left")
+    rooted = rooted.select("key", "line", "words", F.col("head.line").alias("head"), F.coalesce("root", "line").alias("root"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most")
-    left = stored(rooted.join(mixed.select("key"), "key"))
-    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("fp").alias("fp_b"), F.col("root").alias("root_b"))
-    apart = (F.col("key") == F.col("key_b")) & (F.col("root") < F.col("root_b")) & _near("fp", "fp_b")
+    # Heads have been compared with all lines of their runs.
+    left = stored(rooted.join(mixed.select("key"), "key").filter("line != head").drop("head"))
+    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("words").alias("words_b"), F.col("root").alias("root_b"))
+    apart = (F.col("key") == F.col("key_b")) & (F.col("root") < F.col("root_b")) & _as_long("words", "words_b", similarity)
     return left.join(right, apart).select(F.col("line").alias("a"), "b").distinct()
 
 
@@ -100,57 +97,46 @@ def _as_letters(line: str) -> Column:
     return F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
 
 
-def _letters(lines: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
-    """The words of each ``line``, as letters, read at its first place."""
-    wanted = lines.join(first, "line").select("line", "first.*")
-    places = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line_no", "line")).alias("places"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    found = texts.join(places, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
-    found = found.select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
-    found = found.select(F.col("at.line").alias("line"), normalised(F.get("lines", F.col("at.line_no"))).alias("text"))
-    return found.select("line", _as_letters("text").alias("letters")).groupBy("line").agg(F.min("letters").alias("letters"))
-
-
 def _verified(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose word-wise edit similarity is at least ``similarity``."""
     both = pairs.join(letters.select(F.col("line").alias("a"), F.col("letters").alias("x")), "a")
     both = both.join(letters.select(F.col("line").alias("b"), F.col("letters").alias("y")), "b")
     longer = F.greatest(F.length("x"), F.length("y"))
-    return both.filter(F.levenshtein("x", "y") <= (1 - similarity) * longer).select("a", "b")
+    return both.filter(F.levenshtein("x", "y") <= (1 - similarity) * longer + TINY).select("a", "b")
 
 
-def _alike(distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _alike(distinct: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` of all lines connected by likeness.
 
-    Lines are first linked to the heads of their blocks; only lines that this
+    Lines are first linked to the heads of their runs; only lines that this
     leaves apart are compared with each other. So many variants of one line
     cost links in proportion to their number, and no connection is lost.
     """
-    sharing = stored(_sharing(distinct))
-    letters = stored(_letters(sharing.select("line").distinct(), distinct.select("line", "first"), docs))
-    links = stored(_verified(_near_heads(sharing), letters, similarity))
+    sharing = stored(_sharing(distinct, similarity))
+    letters = distinct.join(sharing.select("line").distinct(), "line", "left_semi")
+    letters = stored(letters.select("line", _as_letters("text").alias("letters")))
+    links = stored(_verified(_near_heads(sharing, similarity), letters, similarity))
     groups = connected_components(links)
-    more = stored(_verified(_near_elsewhere(sharing, groups), letters, similarity))
+    more = stored(_verified(_near_elsewhere(sharing, groups, similarity), letters, similarity))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Line numbers to remove (``repeats``) per ``doc_id`` and ``text_hash``, for documents that have any.
 
-    Lines are alike if they are equal once normalised, or if their SimHashes
-    differ in at most two bits and their edit similarity over words is at least
-    ``similarity``. Of each group connected by likeness the occurrence with the
+    Lines are alike if they are equal once normalised, or if their edit
+    similarity over words is at least ``similarity``. Of each group connected by likeness the occurrence with the
     smallest ``doc_id``, then text hash, then line number stays. Lines without a
     letter or digit are never repeats. Rows equal in id and text count as one row.
     """
-    lines = stored(hashed_lines(docs))
-    distinct = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first"), F.min("fp").alias("fp"), F.count(F.lit(1)).alias("n"))
-    distinct = stored(distinct)
-    groups = _alike(distinct, docs, similarity)
+    lines = _lines(docs)
+    distinct = lines.groupBy("line", "text").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n"))
+    distinct = stored(distinct.withColumn("words", F.size(F.split("text", " "))))
+    groups = _alike(distinct, similarity)
     grouped = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).filter(F.col("n") > 1)
     keep = grouped.select("line", "root").join(kept.select("root", "keep"), "root").select("line", "keep")
-    repeats = lines.join(keep, "line").filter(~F.struct(*PLACE).eqNullSafe(F.col("keep")))
+    repeats = lines.select(*PLACE, "line").join(keep, "line").filter(~F.struct(*PLACE).eqNullSafe(F.col("keep")))
     return repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("repeats"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caregrid.llm.components import connected_components
 from caregrid.llm.decontamination import drop_contaminated, find_contamination
 from caregrid.llm.language import identify_languages
-from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines, hashed_lines
+from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines
 from caregrid.llm.quality import binomial_tail, judge_quality, text_features
 from caregrid.llm.sanitization import find_personal_data, personal_spans, sanitised
 from caregrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates
@@ -135,19 +135,48 @@ def test_binomial_tail_is_exact():
     assert abs(binomial_tail(10, 10, 0.2) - 1) < 1e-12
 
 
-def test_variants_of_a_line_that_only_connect_through_others_form_one_group(spark, documents):
+def _word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def _removed_by_brute_force(lines, similarity=0.8):
+    """1 for every line that is connected to an earlier one by pairs of enough edit similarity."""
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            x, y = lines[a].split(), lines[b].split()
+            if _word_edits(x, y) <= (1 - similarity) * max(len(x), len(y)) + 1e-9:
+                pair = (group[a], group[b])
+                group = [min(pair) if g in pair else g for g in group]
+    return [int(g != i) for i, g in enumerate(group)]
+
+
+def test_variants_of_a_line_that_only_connect_through_others_form_one_group(documents):
     """A chain of made-up lines, each two words from the next: the ends are unlike, yet one line stays."""
-    words = [f"w{i}" for i in range(400)]
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join([f"x{i}" for i in range(changed)] + words[changed:]) for changed in range(0, 24, 2)]
+    texts.append("something else entirely")
+    got = {r.doc_id: r.n_removed for r in find_repeated_lines(documents(texts)).collect()}
+    assert [got[i + 1] for i in range(len(texts))] == _removed_by_brute_force(texts) == [0] + [1] * 11 + [0]
+
+
+def test_near_lines_of_all_lengths_match_brute_force(documents):
+    """Made-up lines of 4 to 60 words, each with a variant that has up to a quarter of its words changed, dropped or added."""
+    rng = random.Random(5)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 3000}"
     texts = []
-    for changed in range(0, 24, 2):
-        texts.append(" ".join([f"x{i}" for i in range(changed)] + words[changed:]))
-    docs = documents(texts + ["something else entirely"])
-    lines = hashed_lines(docs).select("doc_id", "fp").toPandas().sort_values("doc_id")
-    fps, group = [int(x) for x in lines["fp"]], list(range(len(texts) + 1))
-    for a in range(len(texts)):
-        for b in range(a):
-            if bin((fps[a] ^ fps[b]) & (2**64 - 1)).count("1") <= 2:
-                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
-    got = {r.doc_id: r.n_removed for r in find_repeated_lines(docs).collect()}
-    assert [got[i + 1] for i in range(len(group))] == [int(group.index(g) != i) for i, g in enumerate(group)]
-    assert sum(got.values()) > 0
+    for size in [*range(4, 16), *range(16, 61, 2)] * 2:
+        line = [word() for _ in range(size)]
+        near = list(line)
+        for _ in range(rng.randint(1, max(1, size // 4))):
+            at = rng.randrange(len(near))
+            near[at : at + 1] = rng.choice([[word()], [], [near[at], word()]])
+        texts += [" ".join(line), " ".join(near)]
+    got = {r.doc_id: r.n_removed for r in find_repeated_lines(documents(texts)).collect()}
+    expected = _removed_by_brute_force(texts)
+    assert [got[i + 1] for i in range(len(texts))] == expected and sum(expected) > 30
