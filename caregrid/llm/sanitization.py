@@ -72,19 +72,19 @@ def identifier_spans(text: Column) -> Column:
 def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
     """``value`` and ``term`` of terms that reveal an identifier.
 
-    Document frequencies cover the whole corpus. Evidence is counted in different
-    texts: neither copies of a text nor its repeated lines add any.
+    All counts cover the whole corpus and are of different texts: neither copies of
+    a text nor its repeated lines weigh for or against a term.
     """
-    at = spans.select("doc_id", "text_hash", F.explode("contexts").alias("at")).select("doc_id", "text_hash", "at.*")
+    at = spans.select("text_hash", F.explode("contexts").alias("at")).select("text_hash", "at.*")
     near = at.select("value", "text_hash", "context").distinct()
     terms = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))))
     together = near.select("value", "text_hash", terms.alias("term")).groupBy("value", "term")
     together = together.agg(F.count_distinct("text_hash").alias("both"))
     together = together.filter((F.col("both") >= support) & ~F.contains("value", "term"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    words = docs.select("text").distinct().select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     frequency = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    holders = at.groupBy("value").agg(F.count_distinct("doc_id", "text_hash").alias("with_value"))
-    total = F.lit(float(max(2, spans.count())))
+    holders = at.groupBy("value").agg(F.count_distinct("text_hash").alias("with_value"))
+    total = F.lit(float(max(2, spans.select("text_hash").distinct().count())))
     revealed = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     known = together.join(frequency, "term").join(holders, "value")
     return known.filter(revealed >= disclosure * F.log2(total / F.col("with_value"))).select("value", "term")
