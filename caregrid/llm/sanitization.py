@@ -69,25 +69,30 @@ def identifier_spans(text: Column) -> Column:
     return F.sort_array(F.filter(F.concat(*found), _valid))
 
 
+def _terms(text: str) -> Column:
+    """One row per different term of a text."""
+    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))))
+
+
 def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """``value`` and ``term`` of terms that reveal an identifier.
+    """Every ``term`` that reveals an identifier.
 
     All counts cover the whole corpus and are of different texts: neither copies of
     a text nor its repeated lines weigh for or against a term.
     """
     at = spans.select("text_hash", F.explode("contexts").alias("at")).select("text_hash", "at.*")
     near = at.select("value", "text_hash", "context").distinct()
-    terms = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))))
-    together = near.select("value", "text_hash", terms.alias("term")).groupBy("value", "term")
+    together = near.select("value", "text_hash", _terms("context").alias("term")).groupBy("value", "term")
     together = together.agg(F.count_distinct("text_hash").alias("both"))
     together = together.filter((F.col("both") >= support) & ~F.contains("value", "term"))
-    words = docs.select("text").distinct().select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    words = docs.select("text").distinct().select(_terms("text").alias("term"))
     frequency = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     holders = at.groupBy("value").agg(F.count_distinct("text_hash").alias("with_value"))
     total = F.lit(float(max(2, spans.select("text_hash").distinct().count())))
     revealed = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     known = together.join(frequency, "term").join(holders, "value")
-    return known.filter(revealed >= disclosure * F.log2(total / F.col("with_value"))).select("value", "term")
+    # An identifier that every text holds has no information to reveal.
+    return known.filter((revealed > 0) & (revealed >= disclosure * F.log2(total / F.col("with_value")))).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -95,8 +100,8 @@ def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -
 
     Besides identifiers, spans mark terms that occur near an identifier in at
     least ``support`` different texts and carry at least ``disclosure`` of its
-    information, in documents that hold this identifier. Null texts have no
-    spans; rows equal in id and text get equal spans.
+    information, in every document: they reveal it most where it is missing.
+    Null texts have no spans; rows equal in id and text get equal spans.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), identifier_spans(text).alias("spans"))
@@ -106,10 +111,9 @@ def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -
         return F.struct(span["value"].alias("value"), F.substring("text", start + 1, span["end"] - start + CONTEXT).alias("context"))
 
     found = stored(found.select("doc_id", "text_hash", "spans", F.transform("spans", context).alias("contexts")))
-    holding = found.filter(F.size("spans") > 0)
     terms = stored(_disclosing_terms(found, docs, disclosure, support))
-    holders = holding.select("doc_id", "text_hash", F.explode("spans.value").alias("value")).distinct().join(terms, "value")
-    per_doc = holders.groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("term"))
+    per_doc = words.join(terms, "term").groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
         per_doc, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     )

@@ -121,6 +121,14 @@ def test_copies_of_a_text_hide_no_revealing_term(documents):
     assert all("term:7:15" in spans[i] for i in range(1, 46)) and not spans[50]
 
 
+def test_revealing_terms_are_marked_where_the_identifier_is_missing(documents):
+    """Made-up texts and address."""
+    held = [f"item {i} Zanzibar desk mail x@y.org" for i in range(4)]
+    docs = documents([*held, "seen in Zanzibar today", *[f"plain text number {i} with words" for i in range(60)]])
+    spans = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert spans[5] == "term:8:16" and not spans[9]
+
+
 def test_quality_counts_and_controlled_cutoffs(spark, documents):
     good = [" ".join(f"w{i}n{j}" for j in range(30)) for i in range(60)]
     texts = [*good, "a b c d e " * 10, "few", None, "one\ntwo\none\n \n ", "#a $b"]
