@@ -1,7 +1,7 @@
 """Personal data and the terms that give it away, in DataFrame operations only.
 
 Patterns find direct identifiers. The corpus then tells which other terms reveal
-them: a term that keeps turning up near an identifier and rarely elsewhere has
+them: a term that keeps turning up in texts with an identifier and rarely elsewhere has
 high pointwise mutual information with it, and a reader could infer one from the
 other. Terms beyond a share of the identifier's own information are disclosed.
 """
@@ -24,7 +24,6 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"[\p{L}\p{N}]{3,}"
-CONTEXT = 200
 
 
 def _spans(text: Column, pattern: Column, kind: int) -> Column:
@@ -80,17 +79,18 @@ def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, supp
     All counts cover the whole corpus and are of different texts: neither copies of
     a text nor its repeated lines weigh for or against a term.
     """
-    at = spans.select("text_hash", F.explode("contexts").alias("at")).select("text_hash", "at.*")
-    near = at.select("value", "text_hash", "context").distinct()
-    together = near.select("value", "text_hash", _terms("context").alias("term")).groupBy("value", "term")
-    together = together.agg(F.count_distinct("text_hash").alias("both"))
+    held = spans.select("text_hash", F.explode("spans.value").alias("value")).distinct()
+    holders = held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).filter(F.col("with_value") >= support)
+    values = stored(held.join(holders, "value").groupBy("text_hash").agg(F.collect_list(F.struct("value", "with_value")).alias("values")))
+    texts = docs.select("text").distinct()
+    both = texts.withColumn("text_hash", F.xxhash64("text")).join(values, "text_hash").select("values", _terms("text").alias("term"))
+    together = both.select("term", F.explode("values").alias("v")).select("term", "v.*").groupBy("value", "with_value", "term")
+    together = together.agg(F.count(F.lit(1)).alias("both"))
     together = together.filter((F.col("both") >= support) & ~F.contains("value", "term"))
-    words = docs.select("text").distinct().select(_terms("text").alias("term"))
-    frequency = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    holders = at.groupBy("value").agg(F.count_distinct("text_hash").alias("with_value"))
+    frequency = texts.select(_terms("text").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(max(2, spans.select("text_hash").distinct().count())))
     revealed = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
-    known = together.join(frequency, "term").join(holders, "value")
+    known = together.join(frequency, "term")
     # An identifier that every text holds has no information to reveal.
     return known.filter((revealed > 0) & (revealed >= disclosure * F.log2(total / F.col("with_value")))).select("term").distinct()
 
@@ -98,19 +98,14 @@ def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, supp
 def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` (start, kind number, end, value) of every document.
 
-    Besides identifiers, spans mark terms that occur near an identifier in at
+    Besides identifiers, spans mark terms that occur with an identifier in at
     least ``support`` different texts and carry at least ``disclosure`` of its
     information, in every document: they reveal it most where it is missing.
     Null texts have no spans; rows equal in id and text get equal spans.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), identifier_spans(text).alias("spans"))
-
-    def context(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        return F.struct(span["value"].alias("value"), F.substring("text", start + 1, span["end"] - start + CONTEXT).alias("context"))
-
-    found = stored(found.select("doc_id", "text_hash", "spans", F.transform("spans", context).alias("contexts")))
+    found = stored(found.select("doc_id", "text_hash", "spans"))
     terms = stored(_disclosing_terms(found, docs, disclosure, support))
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("term"))
     per_doc = words.join(terms, "term").groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))

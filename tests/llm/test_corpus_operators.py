@@ -129,6 +129,13 @@ def test_revealing_terms_are_marked_where_the_identifier_is_missing(documents):
     assert spans[5] == "term:8:16" and not spans[9]
 
 
+def test_terms_far_from_the_identifier_are_marked(documents):
+    """Made-up letters: a name in the head, the address in the foot."""
+    held = [f"Zanzibar {' '.join(f'w{i}n{j}' for j in range(100))} x@y.org" for i in range(4)]
+    spans = {r.doc_id: r.spans for r in find_personal_data(documents([*held, *[f"plain text number {i}" for i in range(30)]])).collect()}
+    assert all(spans[i].startswith("term:0:8,email:") for i in range(1, 5)) and not spans[9]
+
+
 def test_quality_counts_and_controlled_cutoffs(spark, documents):
     good = [" ".join(f"w{i}n{j}" for j in range(30)) for i in range(60)]
     texts = [*good, "a b c d e " * 10, "few", None, "one\ntwo\none\n \n ", "#a $b"]
