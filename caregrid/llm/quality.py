@@ -3,10 +3,12 @@
 Labelled good documents are a holdout: per stratum (language) and rule, the
 strictest cutoff is taken for which an exact binomial test proves that at most a
 given share of good documents is rejected, corrected for the number of tests.
+Strata with too few labelled documents for a proof of their own share one.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from math import exp, lgamma, log, log1p
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from caregrid.llm.storage import stored
 
+logger = logging.getLogger(__name__)
+
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -98,26 +102,55 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
-def risk_controlled_cutoffs(good: DataFrame, stratum: str, most_rejected: float, confidence: float) -> dict[str, dict]:
+def _provable(sizes: list[int], n_rules: int, most_rejected: float, confidence: float) -> tuple[int, float]:
+    """How many strata, largest first, have documents enough for a proof if none is rejected, and the level of each test."""
+    for own in range(len(sizes), -1, -1):
+        level = (1 - confidence) / (n_rules * max(1, own + (own < len(sizes))))
+        if all(binomial_tail(0, n, most_rejected) <= level for n in sizes[:own]):
+            break
+    return own, level
+
+
+def risk_controlled_cutoffs(features: DataFrame, stratum: str, most_rejected: float, confidence: float) -> dict[str, dict]:
     """Per stratum, the strictest proven cutoff of each rule.
 
-    ``good`` holds features of labelled good documents. With probability
+    ``good`` marks the labelled good documents in ``features``. With probability
     ``confidence`` no chosen cutoff rejects more than ``most_rejected`` of a
     stratum's good documents: each test's level is divided by the number of
-    tests. A rule without a proven cutoff is not applied in that stratum. Only
+    strata and rules. A rule's cutoffs are tested from the loosest on, up to the
+    first without proof, which needs no further division.
+
+    Strata too small for a proof of their own are pooled, if need be with the
+    next larger ones, and share the pool's cutoffs; for them the limit holds over
+    the pool, not for each. A rule without a proven cutoff is not applied, nor is
+    any in a stratum without labelled good documents; both are logged. Only
     counts per stratum reach the driver.
     """
     rules = _rules()
-    over = [F.count_if(share > cut).alias(f"{name}|{cut}") for name, share in rules.items() for cut in CUTOFFS]
-    counts = [row.asDict() for row in good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over).collect()]
-    level = (1 - confidence) / max(1, len(counts) * len(rules) * len(CUTOFFS))
-    return {
-        row[stratum]: {
-            name: next((c for c in CUTOFFS if binomial_tail(row[f"{name}|{c}"], row["n"], most_rejected) <= level), None)
-            for name in rules
-        }
-        for row in counts
-    }
+    over = [F.count_if(F.col("good") & (share > cut)).alias(f"{name}|{cut}") for name, share in rules.items() for cut in CUTOFFS]
+    counts = [row.asDict() for row in features.groupBy(stratum).agg(F.count_if("good").alias("n"), *over).collect()]
+    known = sorted((row for row in counts if row["n"]), key=lambda row: -row["n"])
+    own, level = _provable([row["n"] for row in known], len(rules), most_rejected, confidence)
+
+    def proven(row: dict) -> dict:
+        chosen = dict.fromkeys(rules)
+        for name in rules:
+            for cut in reversed(CUTOFFS):
+                if binomial_tail(row[f"{name}|{cut}"], row["n"], most_rejected) > level:
+                    break
+                chosen[name] = cut
+        return chosen
+
+    first = own
+    while first and binomial_tail(0, sum(row["n"] for row in known[first:]), most_rejected) > level:
+        first -= 1
+    pool = {key: sum(row[key] for row in known[first:]) for key in ["n", *(f"{name}|{cut}" for name in rules for cut in CUTOFFS)]}
+    found = {row[stratum]: dict.fromkeys(rules) for row in counts}
+    found |= {row[stratum]: proven(row if at < own else pool) for at, row in enumerate(known)}
+    for value, chosen in found.items():
+        if None in chosen.values():
+            logger.warning("%s %r has no proven cutoff for: %s", stratum, value, ", ".join(n for n, cut in chosen.items() if cut is None))
+    return found
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", most_rejected: float = 0.01, confidence: float = 0.95) -> DataFrame:
@@ -126,11 +159,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", mos
     ``base_failed``: under 10 words, or over 20% of words in repeated windows.
     ``kept`` is false for those and for texts beyond a cutoff of their stratum;
     ``labels`` (``doc_id``, ``quality``) name the good documents. A null stratum
-    is a stratum of its own; without labels only the base rules decide.
+    is a stratum of its own, and small strata share cutoffs (see
+    :func:`risk_controlled_cutoffs`); without labels only the base rules decide.
     """
     features = stored(text_features(docs, stratum))
-    named = labels.filter(F.col("quality") == 1).select("doc_id").distinct()
-    cutoffs = risk_controlled_cutoffs(features.join(named, "doc_id"), stratum, most_rejected / len(_rules()), confidence)
+    named = labels.filter(F.col("quality") == 1).select("doc_id", F.lit(True).alias("named")).distinct()
+    marked = features.join(named, "doc_id", "left").withColumn("good", F.col("named").isNotNull())
+    cutoffs = risk_controlled_cutoffs(marked, stratum, most_rejected / len(_rules()), confidence)
     rules = _rules()
     beyond = [
         F.col(stratum).eqNullSafe(F.lit(value)) & (rules[name] > cut)

@@ -153,6 +153,18 @@ def test_quality_counts_and_controlled_cutoffs(spark, documents):
     assert judge_quality(documents(texts), labels.limit(0)).count() == len(texts)
 
 
+def test_small_languages_get_rules_too(spark):
+    """Made-up documents: good ones of four languages, then one full of symbols for each and for a language without labels."""
+    sizes = {"aa": 2076, "bb": 507, "cc": 505, "dd": 321}
+    langs = [lang for lang, n in sizes.items() for _ in range(n)]
+    rows = [(i, " ".join(f"w{i}n{j}" for j in range(12)), lang) for i, lang in enumerate(langs)]
+    rows += [(-i, " ".join(f"#w{i}n{j}" for j in range(12)), lang) for i, lang in enumerate([*sizes, "ee"], 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(len(langs))], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge_quality(docs, labels).filter("kept").collect()}
+    assert kept == {*range(len(langs)), -5}
+
+
 def test_binomial_tail_is_exact():
     assert abs(binomial_tail(1, 10, 0.2) - (0.8**10 + 10 * 0.2 * 0.8**9)) < 1e-12
     assert abs(binomial_tail(10, 10, 0.2) - 1) < 1e-12
