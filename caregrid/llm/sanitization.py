@@ -82,12 +82,13 @@ def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, supp
     held = spans.select("text_hash", F.explode("spans.value").alias("value")).distinct()
     holders = held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).filter(F.col("with_value") >= support)
     values = stored(held.join(holders, "value").groupBy("text_hash").agg(F.collect_list(F.struct("value", "with_value")).alias("values")))
-    texts = docs.select("text").distinct()
-    both = texts.withColumn("text_hash", F.xxhash64("text")).join(values, "text_hash").select("values", _terms("text").alias("term"))
-    together = both.select("term", F.explode("values").alias("v")).select("term", "v.*").groupBy("value", "with_value", "term")
-    together = together.agg(F.count(F.lit(1)).alias("both"))
-    together = together.filter((F.col("both") >= support) & ~F.contains("value", "term"))
-    frequency = texts.select(_terms("text").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    inside = texts.join(values, "text_hash", "left_semi").select("text_hash", _terms("text").alias("term")).distinct()
+    together = inside.join(values, "text_hash").select("term", F.explode("values").alias("v")).select("term", "v.*")
+    together = together.groupBy("value", "with_value", "term").agg(F.count(F.lit(1)).alias("both"))
+    together = stored(together.filter((F.col("both") >= support) & ~F.contains("value", "term")))
+    words = texts.select("text_hash", _terms("text").alias("term")).join(together.select("term").distinct(), "term", "left_semi")
+    frequency = words.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(max(2, spans.select("text_hash").distinct().count())))
     revealed = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     known = together.join(frequency, "term")
