@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import decontamination, language, lines, packing, quality, sanitization, simhash, substrings, token_counts, token_files
+from caregrid.llm import decontamination, language, lines, packing, quality, sanitization, sharding, simhash, substrings, token_counts, token_files
 from caregrid.llm.storage import shared_folder
 
 
@@ -77,3 +77,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that every document holds."""
     return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 24 shards of equal length and mixture."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), shards=24)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
