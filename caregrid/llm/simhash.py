@@ -71,6 +71,11 @@ def _blocks(members: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts, ~(every ^ some), every
 
 
+def _differing(bits: np.ndarray) -> np.ndarray:
+    """Number of set bits; signed integers would count those of their absolute value."""
+    return np.bitwise_count(bits.view(np.uint64))
+
+
 def _links_in_segment(members: np.ndarray, probes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """For probes and sorted members at most ``bits`` apart, links that connect the same fingerprints as all such pairs.
 
@@ -91,13 +96,13 @@ def _links_in_segment(members: np.ndarray, probes: np.ndarray, bits: int) -> tup
     for at in range(0, len(probes), 4096):
         some = probes[at : at + 4096]
         starts, mask, pattern = levels[0]
-        who, block = np.nonzero(np.bitwise_count((some[:, None] ^ pattern) & mask) <= bits)
+        who, block = np.nonzero(_differing((some[:, None] ^ pattern) & mask) <= bits)
         for (_, mask, pattern), ratio in zip(levels[1:], (32, 32), strict=True):
             for_each = np.arange(ratio)
             child = (block[:, None] * ratio + for_each).ravel()
             who = np.repeat(who, ratio)[child < len(mask)]
             child = child[child < len(mask)]
-            near = np.bitwise_count((some[who] ^ pattern[child]) & mask[child]) <= bits
+            near = _differing((some[who] ^ pattern[child]) & mask[child]) <= bits
             who, block = who[near], child[near]
         a, b = some[who], members[block]
         for x, y in zip(a[a != b].tolist(), b[a != b].tolist(), strict=True):
@@ -144,7 +149,7 @@ def _near_by_leading_half(distinct: DataFrame, bits: int, segments: int) -> Data
             for at in range(0, batch.num_rows, 1024):
                 fp, own = (np.asarray(batch[c][at : at + 1024]) for c in ("fp", "segment"))
                 apart = (fp[:, None] ^ pattern) & mask
-                near = (np.bitwise_count(apart) <= bits) & (np.bitwise_count(apart & LEADING) <= bits // 2)
+                near = (_differing(apart) <= bits) & (_differing(apart & LEADING) <= bits // 2)
                 # A pair in two segments is found once, from the side of the later segment.
                 who, to = np.nonzero(near & (numbers <= own[:, None]))
                 yield pa.record_batch({"segment": numbers[to], "fp": fp[who], "member": numbers[to] == own[who]})

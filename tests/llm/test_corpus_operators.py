@@ -13,7 +13,7 @@ from caregrid.llm.language import identify_languages
 from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines
 from caregrid.llm.quality import binomial_tail, judge_quality, text_features
 from caregrid.llm.sanitization import find_personal_data, personal_spans, sanitised
-from caregrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates
+from caregrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates, near_fingerprints
 from caregrid.llm.substrings import remove_repeated_passages
 
 LONG = " ".join(f"w{i * i % 97}x{i}" for i in range(120))
@@ -215,3 +215,17 @@ def test_near_lines_of_all_lengths_match_brute_force(documents):
     got = {r.doc_id: r.n_removed for r in find_repeated_lines(documents(texts)).collect()}
     expected = _removed_by_brute_force(texts)
     assert [got[i + 1] for i in range(len(texts))] == expected and sum(expected) > 30
+
+
+def test_fingerprints_link_whichever_two_bits_differ(spark):
+    """Every pair of bit positions is a pair of fingerprints; groups are far from each other."""
+    rng = random.Random(8)
+    rows, pairs = [], set()
+    for low in range(64):
+        for high in range(low):
+            fp = rng.getrandbits(64)
+            signed = [x - (1 << 64) if x >> 63 else x for x in (fp, fp ^ 1 << low ^ 1 << high)]
+            rows += [(x,) for x in signed]
+            pairs.add(tuple(sorted(signed)))
+    found = connected_components(near_fingerprints(spark.createDataFrame(rows, "fp long"), 2, segment_rows=200))
+    assert {(r.root, r.node) for r in found.collect() if r.root != r.node} == pairs
