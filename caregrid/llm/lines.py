@@ -8,6 +8,8 @@ verified. Of every connected group of lines only the first occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from caregrid.llm.storage import stored
 PLACE = ("doc_id", "text_hash", "line_no")
 #: Keeps products such as 0.2 * 5 from falling just under the whole number they stand for.
 TINY = 1e-9
+#: Entries of the table of how common runs are. It only sets their order, so runs may share an entry.
+BUCKETS = 65_536
 
 
 def normalised(line: Column | str) -> Column:
@@ -25,47 +29,61 @@ def normalised(line: Column | str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Place, normalised ``text`` and its hash ``line`` of every line that has a word."""
+    """Place, normalised ``text``, its hash ``line`` and its ``words`` of every line that has a word."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = texts.select(*PLACE, normalised("line").alias("text")).filter("text != ''")
-    return lines.select(*PLACE, "text", F.xxhash64("text").alias("line"))
+    return lines.select(*PLACE, "text", F.xxhash64("text").alias("line"), F.size(F.split("text", " ")).alias("words"))
+
+
+def _first_of_each(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``line``, ``text`` and ``words`` of one occurrence of every different line; only repeated ones are looked up."""
+    repeated = stored(distinct.filter("n > 1").select(F.col("line").alias("again"), "first"))
+    found = lines.join(repeated, F.col("line") == F.col("again"), "left")
+    return found.filter(F.col("again").isNull() | F.struct(*PLACE).eqNullSafe(F.col("first"))).select("line", "text", "words")
+
 
+def _runs(size: int) -> Column:
+    """Hashes of all single words of ``text``, or of all pairs of neighbours, where both ends count as a neighbour."""
+    if size == 1:
+        return F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    end = F.lit(" ")
+    return F.zip_with(F.split(F.concat(end, "text"), " "), F.split(F.concat("text", end), " "), lambda one, other: F.xxhash64(one, other))
 
-def _runs(distinct: DataFrame, size: int) -> DataFrame:
-    """Hash ``run`` of every ``size`` consecutive words of each line; runs reach over both ends, so a line has ``words + size - 1``."""
-    ends = F.lit(" " * (size - 1))
-    lines = distinct.select("line", "words", F.split(F.concat(ends, "text", ends), " ").alias("padded"))
-    placed = lines.select("line", "words", "padded", F.posexplode("padded").alias("at", "word")).filter(F.col("at") < F.col("words") + size - 1)
-    return placed.select("line", "words", F.xxhash64(*[F.get("padded", F.col("at") + i) for i in range(size)]).alias("run"))
 
+def _how_common(lines: DataFrame, size: int) -> Callable[[Column], Column]:
+    """Rank of a run's hash from 0 (rare) to 127, from a table of fixed size."""
+    # An outer explode spares a filter that would build the runs once more.
+    buckets = lines.select(F.explode_outer(_runs(size)).alias("run")).groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket"))
+    table = bytearray(BUCKETS)
+    for r in buckets.agg(F.floor(4 * F.log2(F.count(F.lit(1)))).alias("rank")).collect():
+        table[r.bucket] = min(127, r.rank)
+    return lambda run: F.ascii(F.substring(F.lit(table), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
 
-def _rare_runs(distinct: DataFrame, similarity: float) -> DataFrame:
+
+def _rare_runs(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
     """``line``, ``words`` and the runs (``key``) of which two lines that are alike share at least one.
 
     An edit breaks at most ``size`` runs, so at most ``size * (1 - similarity)``
     runs a word are missing from a line's match. With all runs in one order, the
-    first that both lines have comes after no more than these. The rarest come
-    first; runs that occur once take their places, but need no comparison.
+    first that both lines have comes after no more than these. The order puts
+    rare runs first, so that few unlike lines meet.
     """
     unlike = 1 - similarity
-    size = max(1, min(3, int(0.6 / max(unlike, TINY) + TINY)))
+    size = max(1, min(2, int(0.6 / max(unlike, TINY) + TINY)))
+    common = _how_common(lines, size)
+    ordered = F.sort_array(F.transform(_runs(size), lambda run: F.shiftleft(common(run).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(run, 8))))
+    most = F.floor(F.col("words") * size * unlike + TINY).cast("int") + 1
     # Shorter lines can't lose or gain a word and stay alike.
-    runs = _runs(distinct.filter(F.col("words") * unlike >= similarity - TINY), size)
-    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    found = runs.join(often, "run").groupBy("line", "words")
-    found = found.agg(F.count(F.lit(1)).alias("often"), F.sort_array(F.collect_set(F.struct("n", "run"))).alias("runs"))
-    once = F.col("words") + size - 1 - F.col("often")
-    most = F.floor(F.col("words") * size * unlike + TINY) + 1 - once
-    return found.select("line", "words", F.explode(F.slice("runs", F.lit(1), F.greatest(most, F.lit(0)).cast("int"))).alias("r")).select(
-        "line", "words", F.col("r.run").alias("key")
-    )
-
-
-def _sharing(distinct: DataFrame, similarity: float) -> DataFrame:
+    long_enough = first.filter(F.col("words") * unlike >= similarity - TINY)
+    return long_enough.select("line", "words", F.explode_outer(F.array_distinct(F.slice(ordered, F.lit(1), most))).alias("key"))
+
+
+def _sharing(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
     """Every line under each rare run (``key``) that it shares with others; ``head`` is the smallest line that shares it."""
-    keyed = stored(_rare_runs(distinct, similarity))
-    shared = keyed.groupBy("key").agg(F.min(F.struct("line", "words")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return keyed.join(shared.select("key", "head"), "key")
+    # Dealt once by key, for the heads and for the join with them.
+    keyed = _rare_runs(lines, first, similarity).repartition("key")
+    heads = keyed.groupBy("key").agg(F.min(F.struct("line", "words")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return keyed.join(heads.select("key", "head").hint("merge"), "key")
 
 
 def _as_long(one: str, other: str, similarity: float) -> Column:
@@ -101,20 +119,21 @@ def _verified(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFr
     """The pairs whose word-wise edit similarity is at least ``similarity``."""
     both = pairs.join(letters.select(F.col("line").alias("a"), F.col("letters").alias("x")), "a")
     both = both.join(letters.select(F.col("line").alias("b"), F.col("letters").alias("y")), "b")
-    longer = F.greatest(F.length("x"), F.length("y"))
-    return both.filter(F.levenshtein("x", "y") <= (1 - similarity) * longer + TINY).select("a", "b")
+    # With a limit the distance costs little more than the edits allowed; beyond it, it is -1.
+    most = f"cast(floor({1 - similarity} * greatest(length(x), length(y)) + {TINY}) as int)"
+    return both.filter(F.expr(f"levenshtein(x, y, {most}) >= 0")).select("a", "b")
 
 
-def _alike(distinct: DataFrame, similarity: float) -> DataFrame:
+def _alike(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` of all lines connected by likeness.
 
     Lines are first linked to the heads of their runs; only lines that this
     leaves apart are compared with each other. So many variants of one line
     cost links in proportion to their number, and no connection is lost.
     """
-    sharing = stored(_sharing(distinct, similarity))
-    letters = distinct.join(sharing.select("line").distinct(), "line", "left_semi")
-    letters = stored(letters.select("line", _as_letters("text").alias("letters")))
+    sharing = stored(_sharing(lines, first, similarity))
+    letters = lines.join(sharing.select("line").distinct(), "line", "left_semi")
+    letters = stored(letters.select("line", _as_letters("text").alias("letters")).distinct())
     links = stored(_verified(_near_heads(sharing, similarity), letters, similarity))
     groups = connected_components(links)
     more = stored(_verified(_near_elsewhere(sharing, groups, similarity), letters, similarity))
@@ -129,10 +148,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     smallest ``doc_id``, then text hash, then line number stays. Lines without a
     letter or digit are never repeats. Rows equal in id and text count as one row.
     """
-    lines = _lines(docs)
-    distinct = lines.groupBy("line", "text").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n"))
-    distinct = stored(distinct.withColumn("words", F.size(F.split("text", " "))))
-    groups = _alike(distinct, similarity)
+    lines = stored(_lines(docs))
+    distinct = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")))
+    groups = _alike(lines, _first_of_each(lines, distinct), similarity)
     grouped = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).filter(F.col("n") > 1)
     keep = grouped.select("line", "root").join(kept.select("root", "keep"), "root").select("line", "keep")
