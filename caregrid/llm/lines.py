@@ -20,7 +20,7 @@ PLACE = ("doc_id", "text_hash", "line_no")
 #: Keeps products such as 0.2 * 5 from falling just under the whole number they stand for.
 TINY = 1e-9
 #: Entries of the table of how common runs are. It only sets their order, so runs may share an entry.
-BUCKETS = 65_536
+BUCKETS = 1 << 20
 
 
 def normalised(line: Column | str) -> Column:
@@ -54,9 +54,12 @@ def _how_common(lines: DataFrame, size: int) -> Callable[[Column], Column]:
     """Rank of a run's hash from 0 (rare) to 127, from a table of fixed size."""
     # An outer explode spares a filter that would build the runs once more.
     buckets = lines.select(F.explode_outer(_runs(size)).alias("run")).groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket"))
-    table = bytearray(BUCKETS)
-    for r in buckets.agg(F.floor(4 * F.log2(F.count(F.lit(1)))).alias("rank")).collect():
-        table[r.bucket] = min(127, r.rank)
+    counts = buckets.agg(F.count(F.lit(1)).alias("n")).union(lines.sparkSession.range(BUCKETS).select("id", F.lit(1)))
+    ranks = counts.groupBy("bucket").agg(F.least(F.floor(4 * F.log2(F.sum("n"))) + 1, F.lit(127)).alias("rank"))
+    # One character per bucket, gathered in 1024 strings.
+    entries = F.array_sort(F.collect_list(F.struct("bucket", F.char("rank").alias("rank"))))
+    strings = ranks.groupBy(F.shiftright("bucket", 10).alias("at")).agg(F.array_join(entries["rank"], "").alias("ranks"))
+    table = bytearray("".join(r.ranks for r in sorted(strings.collect())), "ascii")
     return lambda run: F.ascii(F.substring(F.lit(table), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
 
 
@@ -99,11 +102,18 @@ def _near_heads(sharing: DataFrame, similarity: float) -> DataFrame:
 
 def _near_elsewhere(sharing: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines that share a run and that ``groups`` (``node``, ``root``) does not connect yet."""
-    rooted = sharing.join(groups, sharing["line"] == groups["node"], "left")
-    rooted = rooted.select("key", "line", "words", F.col("head.line").alias("head"), F.coalesce("root", "line").alias("root"))
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most")
+
+    def rooted(rows: DataFrame, line: str, name: str) -> DataFrame:
+        roots = groups.select(F.col("node").alias("__node"), F.col("root").alias("__root"))
+        return rows.join(roots, F.col(line) == F.col("__node"), "left").withColumn(name, F.coalesce("__root", line)).drop("__node", "__root")
+
+    pairs = sharing.select(F.col("head.line").alias("a"), F.col("line").alias("b")).filter("a != b").distinct()
+    apart = stored(rooted(rooted(pairs, "a", "root_a"), "b", "root_b").filter("root_a != root_b").select("a", "b"))
+    # Only runs with a line that isn't in its head's group can connect anything else.
+    mixed = stored(sharing.join(apart, (F.col("head.line") == F.col("a")) & (F.col("line") == F.col("b"))).select("key").distinct())
     # Heads have been compared with all lines of their runs.
-    left = stored(rooted.join(mixed.select("key"), "key").filter("line != head").drop("head"))
+    left = sharing.filter("line != head.line").join(mixed, "key").select("key", "line", "words")
+    left = stored(rooted(left, "line", "root"))
     right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("words").alias("words_b"), F.col("root").alias("root_b"))
     apart = (F.col("key") == F.col("key_b")) & (F.col("root") < F.col("root_b")) & _as_long("words", "words_b", similarity)
     return left.join(right, apart).select(F.col("line").alias("a"), "b").distinct()
