@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,24 +77,44 @@ def streamed_table(feed: Entity) -> str:
     return f"{feed.bronze_table}_stream"
 
 
-def read_bronze(wh: Warehouse, feed: Entity | str) -> DataFrame:
-    """The bronze table of a feed, batch loads and streamed files together (empty when nothing was loaded yet)."""
+def read_bronze(wh: Warehouse, feed: Entity | str, batch_ids: Sequence[str] | None = None) -> DataFrame:
+    """The bronze table of a feed, or the rows of some deliveries, batch loads and streamed files together.
+
+    A file that both a stream and a batch load have taken counts once. Nothing loaded yet gives no rows.
+    """
     spec = entity(feed) if isinstance(feed, str) else feed
     loaded = wh.read_partitioned(BRONZE, spec.bronze_table, spec.bronze_schema)
-    if not exists(wh.spark, wh.table_path(BRONZE, streamed_table(spec))):
+    streamed = _streamed(wh, spec)
+    if batch_ids is not None:
+        chosen = F.col("_batch_id").isin(list(batch_ids))
+        loaded, streamed = loaded.where(chosen), streamed and streamed.where(chosen)
+    if streamed is None:
         return loaded
-    return loaded.union(wh.read_partitioned(BRONZE, streamed_table(spec), spec.bronze_schema))
+    loaded, streamed = _each_file_once(loaded, streamed)
+    return loaded.union(streamed)
 
 
-def _not_streamed(wh: Warehouse, feed: Entity, delivered: DataFrame, batch_id: str) -> DataFrame:
-    """The rows of a delivery that no stream has taken, each as often as it is missing."""
+def _streamed(wh: Warehouse, feed: Entity) -> DataFrame | None:
+    """What streams have written of a bronze table, None without any."""
     if not exists(wh.spark, wh.table_path(BRONZE, streamed_table(feed))):
-        return delivered
-    streamed = wh.read_partitioned(BRONZE, streamed_table(feed), feed.bronze_schema)
-    taken = streamed.where(F.col("_batch_id") == F.lit(batch_id)).groupBy("_record_hash").agg(F.count(F.lit(1)).alias("__taken"))
-    copy = F.row_number().over(Window.partitionBy("_record_hash").orderBy("_source_file"))
-    numbered = delivered.withColumn("__copy", copy).join(taken, "_record_hash", "left")
-    return numbered.where(F.col("__copy") > F.coalesce("__taken", F.lit(0))).select(*delivered.columns)
+        return None
+    return wh.read_partitioned(BRONZE, streamed_table(feed), feed.bronze_schema)
+
+
+def _each_file_once(loaded: DataFrame, streamed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the files that the other one has more fully; of equal ones the streamed file counts.
+
+    Delivery and name tell a file, whatever folder it was read from.
+    """
+    file = [F.col("_batch_id").alias("__batch"), F.substring_index("_source_file", "/", -1).alias("__name")]
+    sides = loaded.select(*file, F.lit(1).alias("l"), F.lit(0).alias("s")).union(streamed.select(*file, F.lit(0), F.lit(1)))
+    files = sides.groupBy("__batch", "__name").agg(F.sum("l").alias("l"), F.sum("s").alias("s")).where("l > 0 AND s > 0")
+
+    def without(rows: DataFrame, condition: str) -> DataFrame:
+        same = (F.col("_batch_id") == F.col("__batch")) & (F.substring_index("_source_file", "/", -1) == F.col("__name"))
+        return rows.join(files.where(condition), same, "left_anti")
+
+    return without(loaded, "s >= l"), without(streamed, "s < l")
 
 
 def load_feed(
@@ -131,6 +151,12 @@ def load_report(spark: SparkSession, counts: dict[str, dict[str, int]]) -> DataF
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
+def audit_patient_loads(wh: Warehouse) -> None:
+    """Store how many patient rows every delivery, day and file brought."""
+    audit = count_by(read_bronze(wh, PATIENTS), ["_batch_id", "_ingest_date", "_source_file"], "records")
+    wh.overwrite(audit, BRONZE, "patient_load_audit")
+
+
 def bronze_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -148,16 +174,17 @@ def bronze_load(
     wh.create_namespaces([BRONZE])
     loaded = run_all([(lambda f=f: load_feed(spark, wh, landing, f, batch_ids, now)) for f in feeds])
     if PATIENTS in feeds:
-        audit = count_by(read_bronze(wh, PATIENTS), ["_batch_id", "_ingest_date", "_source_file"], "records")
-        wh.overwrite(audit, BRONZE, "patient_load_audit")
+        audit_patient_loads(wh)
     return load_report(spark, {f.name: n for f, n in zip(feeds, loaded)})
 
 
-def _fingerprint(df: DataFrame) -> tuple[int, int]:
-    """Row count and order-independent checksum of the record hashes of ``df``."""
+def _fingerprint(df: DataFrame, feed: Entity) -> tuple[int, int]:
+    """Row count and order-independent checksum of ``df`` over all source columns, NULL apart from every value."""
+    columns = [F.col(f"`{c}`") for c in feed.raw_columns]
+    # Hashes skip NULLs, so which columns are NULL is hashed too.
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64("_record_hash").cast(T.DecimalType(38, 0))), F.lit(0)).alias("s"),
+        F.coalesce(F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast(T.DecimalType(38, 0))), F.lit(0)).alias("s"),
     ).first()
     return int(row["n"]), int(row["s"])
 
@@ -172,8 +199,8 @@ def resume_bronze_load(
 ) -> DataFrame:
     """Finish a load of delivery ``batch_id`` that stopped part-way.
 
-    Rows that a stream has already taken are left out. For each feed the bronze partition of the delivery is compared with the
-    delivered files by row count and a checksum of record hashes. A feed that
+    Files that a stream has already taken are left out. For each feed the bronze partition of the delivery is compared with the
+    delivered files by row count and a checksum of all rows. A feed that
     already matches is left alone; any other has exactly that partition
     replaced by the whole delivery, so no row ends up missing or doubled and
     other deliveries are untouched. Running it again changes nothing.
@@ -181,16 +208,19 @@ def resume_bronze_load(
     """
     wh.create_namespaces([BRONZE])
 
+    this = F.col("_batch_id") == F.lit(batch_id)
+
     def resume(feed: Entity) -> int:
-        loaded = wh.read_partitioned(BRONZE, feed.bronze_table, feed.bronze_schema)
-        stored_print = _fingerprint(loaded.where(F.col("_batch_id") == F.lit(batch_id)))
-        if batch_id not in list_deliveries(spark, landing, feed.name):
-            return read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id)).count()
-        delivered = bronze_rows(spark, landing, feed, [batch_id], now)
-        missing = _not_streamed(wh, feed, delivered, batch_id)
-        if _fingerprint(missing) != stored_print:
-            wh.replace_partitions(missing, BRONZE, feed.bronze_table, PARTITION)
-        return read_bronze(wh, feed).where(F.col("_batch_id") == F.lit(batch_id)).count()
+        if batch_id in list_deliveries(spark, landing, feed.name):
+            loaded = wh.read_partitioned(BRONZE, feed.bronze_table, feed.bronze_schema).where(this)
+            delivered = bronze_rows(spark, landing, feed, [batch_id], now)
+            streamed = _streamed(wh, feed)
+            if streamed is not None:
+                loaded, delivered = (_each_file_once(rows, streamed.where(this))[0] for rows in (loaded, delivered))
+            before = _fingerprint(loaded, feed)
+            if before[0] == 0 or before != _fingerprint(delivered, feed):
+                wh.replace_partitions(delivered, BRONZE, feed.bronze_table, PARTITION)
+        return read_bronze(wh, feed, [batch_id]).count()
 
     records = run_all([(lambda f=f: resume(f)) for f in feeds])
     return load_report(spark, {f.name: {batch_id: n} for f, n in zip(feeds, records)})

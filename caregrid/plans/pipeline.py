@@ -109,19 +109,21 @@ def silver_refresh(
             for e in CHILD_ENTITIES
         ]
     )
-    _check_silver(wh)
+    check_silver(wh)
     return _count_report(spark, _counts(silver_tables(wh)))
 
 
-def _check_silver(wh: Warehouse) -> None:
+def check_silver(wh: Warehouse) -> None:
+    """Store the quality summary of the silver tables, and their repeated ids and unknown patients."""
     silver = silver_tables(wh)
     wh.overwrite(Q.silver_quality_summary(silver), SILVER, "silver_quality_summary")
     wh.overwrite(Q.silver_integrity(silver), SILVER, "silver_integrity")
 
 
-def _build_patient_dimension(wh: Warehouse) -> None:
+def build_patient_dimension(wh: Warehouse, label: str | None = None) -> None:
+    """Write the patient dimension from silver patients."""
     patients = wh.read(SILVER, PATIENTS.silver_table)
-    wh.overwrite(G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient")
+    wh.overwrite(G.dim_patient(patients, _scratch(wh, GOLD, "_dim_patient_ranked")), GOLD, "dim_patient", label)
 
 
 def merge_patients_delivery(
@@ -143,8 +145,8 @@ def merge_patients_delivery(
         silver_refresh(spark, wh, now, rebuild_patients=False)
         gold_refresh(spark, wh)
     else:
-        _check_silver(wh)
-        _build_patient_dimension(wh)
+        check_silver(wh)
+        build_patient_dimension(wh)
     return wh.read(SILVER, PATIENTS.silver_table)
 
 
@@ -187,7 +189,7 @@ def gold_refresh(
     wh.create_namespaces([GOLD])
     run_all(
         [
-            lambda: _build_patient_dimension(wh),
+            lambda: build_patient_dimension(wh),
             lambda: wh.overwrite(G.dim_date(spark, start, end), GOLD, "dim_date"),
         ]
     )
