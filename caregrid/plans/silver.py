@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.entities import PATIENT_LINEAGE, PATIENTS, Entity, entity
@@ -51,6 +51,26 @@ def conform(bronze: DataFrame, spec: Entity) -> DataFrame:
     return rename_columns(projected, spec.renames)
 
 
+def usable(column: str, spec: Entity) -> Column:
+    """Whether a required source column is filled; a patient's own id must also hold more than spaces."""
+    filled = F.col(column).isNotNull()
+    return filled & (F.trim(column) != "") if spec is PATIENTS else filled
+
+
+def surviving_rows(bronze: DataFrame, spec: Entity) -> DataFrame:
+    """The bronze row, with all its source columns, behind each row of a silver table that has an own id.
+
+    Child rows are picked before their patient is checked.
+    """
+    kept = [f.raw for f in spec.fields if f.silver is not None]
+    raw = {f.silver: f.raw for f in spec.fields}
+    # Silver breaks ties by its own columns first.
+    ordered = bronze.select(*kept, *_VERSION_COLUMNS, *[c for c in bronze.columns if c not in {*kept, *_VERSION_COLUMNS}])
+    for column in spec.required:
+        ordered = ordered.where(usable(raw[column], spec))
+    return newest_version(ordered, raw[spec.key])
+
+
 def slv_patients(bronze: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """One row per usable patient id, newest version, with gender, state and race cleaned.
 
