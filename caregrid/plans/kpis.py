@@ -322,3 +322,24 @@ def medication_cost_by_year(fact_medication: DataFrame, dim_date: DataFrame) ->
         round_money(exact_sum(F.col("total_cost"))).alias("total_cost"),
     )
     return out.orderBy(F.col("medication_code").asc_nulls_last(), "year")
+
+
+def cost_cube(fact_encounter: DataFrame) -> DataFrame:
+    """Encounters, distinct patients and exact claim cost by class, payer and year, with every subtotal and the grand total.
+
+    ``by_class``, ``by_payer`` and ``by_year`` tell a subtotal over all values from
+    the group of a NULL value. Encounters are first reduced to one row per group
+    and patient, which is all that the subtotals need.
+    """
+    year = F.year(utc_date(F.col("start_datetime"))).alias("year")
+    cells = fact_encounter.groupBy("encounter_class", "payer_id", year, "patient_id")
+    cells = cells.agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("total_claim_cost")).alias("cost"))
+    figures = [F.sum("n").alias("encounters"), F.countDistinct("patient_id").alias("patients"), F.sum("cost").alias("cost")]
+    keys = {"by_class": "encounter_class", "by_payer": "payer_id", "by_year": "year"}
+    flags = [(F.grouping(c) == 0).alias(flag) for flag, c in keys.items()]
+    subtotals = cells.cube(*keys.values()).agg(*flags, *figures).where("by_class OR by_payer OR by_year")
+    # Without grouping columns there is a row even if there are no encounters.
+    nothing = [F.lit(False).alias(flag) for flag in keys]
+    grand = cells.agg(*figures).select(*nothing, F.coalesce("encounters", F.lit(0)).alias("encounters"), "patients", "cost")
+    both = subtotals.unionByName(grand, allowMissingColumns=True)
+    return both.select(*keys, *keys.values(), "encounters", "patients", round_money(F.col("cost")).alias("total_cost"))

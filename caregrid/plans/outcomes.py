@@ -94,3 +94,79 @@ def medication_adherence(fact_medication: DataFrame, reporting_day: dt.date) ->
         F.min("first").alias("first_day"), F.max("last").alias("last_day"), F.sum(added).alias("covered_days")
     )
     return covered.withColumn("adherence", F.col("covered_days") / (F.datediff("last_day", "first_day") + 1))
+
+
+def comorbidity_pairs(fact_condition: DataFrame, dim_patient: DataFrame, per_mille: int = 1) -> DataFrame:
+    """Pairs of conditions (``code_a`` < ``code_b``) that at least ``per_mille`` patients in a thousand have, with ``lift``.
+
+    ``lift`` is how much more often the pair occurs than if both conditions were
+    independent. A code below the limit cannot be in such a pair and is left out
+    first. Patients with the same codes are counted together before pairs are formed.
+    """
+    everyone = dim_patient.count()
+    enough = F.col("patients") * 1000 >= everyone * per_mille
+    has = fact_condition.where("condition_code IS NOT NULL").select("patient_id", F.col("condition_code").alias("code")).distinct()
+    counts = has.groupBy("code").agg(F.count(F.lit(1)).alias("patients")).where(enough)
+    common = has.join(counts.select("code"), "code", "left_semi")
+    alike = common.groupBy("patient_id").agg(F.sort_array(F.collect_set("code")).alias("codes")).groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
+    firsts = alike.select("codes", "n", F.posexplode("codes").alias("at", "code_a"))
+    pairs = firsts.select("n", "code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b"))
+    together = pairs.groupBy("code_a", "code_b").agg(F.sum("n").alias("patients"))
+    a = counts.select(F.col("code").alias("code_a"), F.col("patients").alias("with_a"))
+    b = counts.select(F.col("code").alias("code_b"), F.col("patients").alias("with_b"))
+    lift = F.col("patients") * everyone / (F.col("with_a") * F.col("with_b"))
+    return together.join(a, "code_a").join(b, "code_b").where(enough).select("code_a", "code_b", "patients", lift.alias("lift"))
+
+
+def survival_after_diagnosis(fact_condition: DataFrame, dim_patient: DataFrame, reported: dt.date) -> DataFrame:
+    """Kaplan-Meier estimate per condition: the share of patients alive ``days`` after their first diagnosis.
+
+    Patients are followed to their death, or alive to the day ``reported``. There is
+    a row for day 0 and for every day on which someone died: ``at_risk`` patients
+    followed that long, ``deaths`` and ``survival``. The windows see at most one row per condition and day.
+    """
+    first = fact_condition.where("condition_start_date IS NOT NULL").groupBy("patient_id", "condition_code")
+    first = first.agg(F.min("condition_start_date").alias("since")).join(dim_patient.select("patient_id", "death_date"), "patient_id")
+    died = F.coalesce(F.col("death_date") <= F.lit(reported), F.lit(False))
+    days = F.datediff(F.when(died, F.col("death_date")).otherwise(F.lit(reported)), "since")
+    followed = first.select("condition_code", days.alias("days"), died.cast("int").alias("died")).where("days >= 0")
+    daily = followed.groupBy("condition_code", "days").agg(F.count(F.lit(1)).alias("n"), F.sum("died").alias("deaths"))
+    start = followed.select("condition_code", F.lit(0).alias("days"), F.lit(0).alias("n"), F.lit(0).alias("deaths")).distinct()
+    daily = daily.union(start).groupBy("condition_code", "days").agg(F.sum("n").alias("n"), F.sum("deaths").alias("deaths"))
+    in_order = Window.partitionBy("condition_code").orderBy("days")
+    at_risk = F.sum("n").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    shares = daily.withColumn("at_risk", at_risk).where("deaths > 0 OR days = 0")
+    survival = F.product(1 - F.col("deaths") / F.col("at_risk")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return shares.select("condition_code", "days", "at_risk", "deaths", survival.alias("survival"))
+
+
+def inpatient_census(fact_encounter: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per hospital and calendar day: distinct ``patients`` with an open inpatient stay, and the most stays open at once.
+
+    A stay is open from its start up to, but not at, its end. Stays are cut at
+    midnight (UTC), so each hospital and day is counted apart from all others.
+    """
+    stays = fact_encounter.where("encounter_class = 'inpatient' AND end_datetime > start_datetime").select(
+        "organization_id", "patient_id", F.unix_micros("start_datetime").alias("start"), F.unix_micros("end_datetime").alias("end")
+    )
+    number = F.datediff("full_date", F.lit(dt.date(1970, 1, 1)))
+    first, last = dim_date.agg(F.min(number), F.max(number)).first()
+    if first is None:
+        first, last = 0, -1
+    opened = F.greatest(F.floor(F.col("start") / DAY_MICROS), F.lit(first))
+    closed = F.least(F.floor((F.col("end") - 1) / DAY_MICROS), F.lit(last))
+    daily = stays.withColumns({"opened": opened, "closed": closed}).where("opened <= closed")
+    daily = daily.withColumn("number", F.explode(F.sequence("opened", "closed")))
+    calendar = dim_date.select("full_date", number.cast("bigint").alias("number"))
+    group = ["organization_id", "number"]
+    patients = daily.groupBy(*group).agg(F.countDistinct("patient_id").alias("patients"))
+
+    midnight = F.col("number") * DAY_MICROS
+    begin = F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    changes = daily.select(*group, F.explode(F.array(begin, end)).alias("c")).groupBy(*group, F.col("c.at").alias("at")).agg(F.sum("c.change").alias("change"))
+    open_now = F.sum("change").over(Window.partitionBy(*group).orderBy("at"))
+    peaks = changes.withColumn("open", open_now).groupBy(*group).agg(F.max("open").alias("peak_stays"))
+    same = F.col("organization_id").eqNullSafe(F.col("hospital")) & (F.col("number") == F.col("on"))
+    both = patients.join(peaks.withColumnsRenamed({"organization_id": "hospital", "number": "on"}), same).join(F.broadcast(calendar), "number")
+    return both.select("organization_id", F.col("full_date").alias("day"), "patients", "peak_stays")
