@@ -3,6 +3,7 @@
     python -m caregrid full-run --landing <path> --warehouse <path>
     python -m caregrid bronze-load --landing <path> --warehouse <path> [--batch b1 --batch b2]
     python -m caregrid resume-load --landing <path> --warehouse <path> --batch <label>
+    python -m caregrid take-deliveries --landing <path> --warehouse <path>
     python -m caregrid silver-refresh --warehouse <path>
     python -m caregrid gold-refresh --warehouse <path>
     python -m caregrid analytics-refresh --warehouse <path>
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 from caregrid.plans import bronze as B
 from caregrid.plans import kpis as K
 from caregrid.plans import pipeline as PL
+from caregrid.plans.incremental import warehouse_incremental_run
 from caregrid.sources.tables import Warehouse
 
 
@@ -44,7 +46,7 @@ def _kpi(spark: SparkSession, wh: Warehouse, name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="caregrid", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=[
-        "full-run", "bronze-load", "resume-load", "silver-refresh", "gold-refresh", "analytics-refresh", "kpi"])
+        "full-run", "bronze-load", "resume-load", "take-deliveries", "silver-refresh", "gold-refresh", "analytics-refresh", "kpi"])
     parser.add_argument("name", nargs="?", help="KPI name for the kpi command, e.g. kpi_cost_by_class")
     parser.add_argument("--landing", help="folder of delivered files: <feed>/batch_id=<label>/*.csv")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
@@ -62,6 +64,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.batch or len(args.batch) != 1:
             raise SystemExit("resume-load needs exactly one --batch")
         out = B.resume_bronze_load(spark, wh, args.landing, args.batch[0])
+    elif args.command == "take-deliveries":
+        out = warehouse_incremental_run(spark, wh, args.landing)
     elif args.command == "silver-refresh":
         out = PL.silver_refresh(spark, wh)
     elif args.command == "gold-refresh":
