@@ -1,26 +1,28 @@
 """Language identification with bit-sliced n-gram filters.
 
-One Bloom filter per language, stored bit-sliced: each slot of a single table
-holds one bit per language, so one lookup answers for all languages at once. A
+One Bloom filter per language, stored bit-sliced: each slot of a table holds
+one bit for each of 64 languages, so one lookup answers for all of them. A
 text's n-grams are looked up, hits are counted per language, and each count is
 corrected by the false-positive rate of that language's filter.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregrid.llm.storage import stored
+
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 GRAM = 5
+#: Fineness of the sample's cut by text hash.
+HASHES = 10**12
 #: Odd multipliers that spread an n-gram's bytes over the filter's slots.
 SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -43,7 +45,7 @@ def _slots(grams: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``table[slot]`` has bit ``i`` set if an n-gram of ``languages[i]`` uses the slot."""
+    """``table[i // 64, slot]`` has bit ``i % 64`` set if an n-gram of ``languages[i]`` uses the slot."""
 
     languages: list[str]
     table: np.ndarray
@@ -53,14 +55,17 @@ class LanguageFilter:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language of each whole text and its corrected share of known n-grams among all languages'."""
         found, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
         if not known or not self.languages:
             return found, scores
         grams, counts = _grams([texts[i] for i in known])
         first, second = _slots(grams, self.bits)
-        masks = self.table[first] & self.table[second]
-        starts = np.cumsum(counts) - counts
-        hits = np.stack([np.add.reduceat((masks >> np.uint64(b)) & np.uint64(1), starts) for b in range(len(self.languages))], 1)
+        starts, hits = np.cumsum(counts) - counts, []
+        for number in range(len(self.languages)):
+            if number % 64 == 0:
+                masks = self.table[number // 64, first] & self.table[number // 64, second]
+            hits.append(np.add.reduceat((masks >> np.uint64(number % 64)) & np.uint64(1), starts))
+        hits = np.stack(hits, 1)
         rate = self.false_positives
         true = np.clip((hits / counts[:, None] - rate) / (1 - rate), 1e-9, 1)
         best = true.argmax(1)
@@ -75,17 +80,17 @@ def learn_languages(labelled: DataFrame, per_language: int = 2000, grams_per_lan
 
     The sample takes the ``per_language`` documents of each language whose text
     hashes smallest; of their n-grams the ``grams_per_language`` most frequent
-    are kept. At most 64 languages (the most frequent) fit the table's bits.
+    are kept. The filter takes 32 MB for every 64 languages at the default ``bits``.
     Null texts and languages are left out.
     """
     rows = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("lang", "text", F.xxhash64("text").alias("by"))
-    languages = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()]
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").collect()
+    languages = [r["lang"] for r in sizes]
     # A cut by hash keeps the aimed number on average; no window has to sort a language's documents.
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    share = F.least(F.lit(1.0), F.lit(float(per_language)) / F.col("n"))
-    chosen = rows.join(F.broadcast(counts.filter(F.col("lang").isin(languages))), "lang")
-    chosen = chosen.filter(F.pmod("by", F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    cuts = [(r["lang"], min(HASHES, HASHES * per_language // r["n"])) for r in sizes]
+    cuts = labelled.sparkSession.createDataFrame(cuts, "lang string, cut bigint")
+    chosen = rows.join(F.broadcast(cuts), "lang").filter(F.pmod("by", F.lit(HASHES)) < F.col("cut")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,12 +99,15 @@ def learn_languages(labelled: DataFrame, per_language: int = 2000, grams_per_lan
                 yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": times})
 
     grams = chosen.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table, rates = np.zeros(1 << bits, np.uint64), []
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top = stored(grams.withColumn("place", place).filter(F.col("place") <= grams_per_language).select("lang", "gram"))
+    table, rates = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64), []
     for number, lang in enumerate(languages):
-        top = grams.filter(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(grams_per_language).toPandas()
-        for slots in _slots(top["gram"].to_numpy(np.int64).view(np.uint64), bits):
-            table[slots] |= np.uint64(1 << number)
-        rates.append(float(((table >> np.uint64(number)) & np.uint64(1)).mean()) ** len(SPREAD))
+        own, bit = table[number // 64], np.uint64(number % 64)
+        kept = top.filter(F.col("lang") == lang).select("gram").toPandas()
+        for slots in _slots(kept["gram"].to_numpy(np.int64).view(np.uint64), bits):
+            own[slots] |= np.uint64(1) << bit
+        rates.append(float(((own >> bit) & np.uint64(1)).mean()) ** len(SPREAD))
     return LanguageFilter(languages, table, bits, np.array(rates))
 
 

@@ -229,3 +229,14 @@ def test_fingerprints_link_whichever_two_bits_differ(spark):
             pairs.add(tuple(sorted(signed)))
     found = connected_components(near_fingerprints(spark.createDataFrame(rows, "fp long"), 2, segment_rows=200))
     assert {(r.root, r.node) for r in found.collect() if r.root != r.node} == pairs
+
+
+def test_more_languages_than_a_table_has_bits(documents):
+    """Made-up languages of three syllables each; signs that only count as numbers are no letters."""
+    rng = random.Random(12)
+    sounds = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(3)] for _ in range(70)]
+    texts = [" ".join(rng.choices(sounds[i % 70], k=12)) for i in range(560)]
+    langs = {i + 1: f"l{i % 70}" for i in range(560)}
+    found = identify_languages(documents([*texts, "½ ²", "", "٣ _"], langs)).collect()
+    assert all(r.lang_pred == langs.get(r.doc_id, "und") for r in found) and len(found) == 563
+    assert identify_languages(documents(texts).limit(0)).count() == 0
