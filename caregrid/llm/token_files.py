@@ -21,7 +21,7 @@ from pyspark.sql import Window
 from caregrid.llm.tokens import encoded
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "lz4",
     "orc.stripe.size": str(64 << 20),
     "orc.create.index": "true",
     "orc.row.index.stride": "2000",
