@@ -24,6 +24,8 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"[\p{L}\p{N}]{3,}"
+#: Number of common terms that every task holds, to leave them out before rows are shuffled.
+KNOWN = 1 << 16
 
 
 def _spans(text: Column, pattern: Column, kind: int) -> Column:
@@ -73,27 +75,48 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))))
 
 
-def _disclosing_terms(spans: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
+def _term_frequency(spans: DataFrame, docs: DataFrame, support: int) -> DataFrame:
+    """``term`` and ``with_term``, the number of different texts that hold it, if that is at least ``support``."""
+    copied = stored(spans.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(copied, "text_hash", "left")
+    # Every copy counts for its share of one text, so copies need not be brought together.
+    shares = texts.select((1 / F.coalesce("copies", F.lit(1))).alias("share"), _terms("text").alias("term"))
+    return shares.groupBy("term").agg(F.round(F.sum("share")).cast("bigint").alias("with_term")).filter(F.col("with_term") >= support)
+
+
+def _most_common(frequency: DataFrame) -> DataFrame:
+    """The most common terms, few and short enough for every task to hold."""
+    short = frequency.filter(F.length("term") <= 64)
+    return short.orderBy(F.desc("with_term"), "term").limit(KNOWN).select(F.col("term").alias("known"), F.col("with_term").alias("known_n"))
+
+
+def _disclosing_terms(spans: DataFrame, docs: DataFrame, frequency: DataFrame, disclosure: float, support: int) -> DataFrame:
     """Every ``term`` that reveals an identifier.
 
     All counts cover the whole corpus and are of different texts: neither copies of
     a text nor its repeated lines weigh for or against a term.
     """
+    total = float(max(2, spans.select("text_hash").distinct().count()))
+
+    def most(with_value: str) -> Column:
+        """In how many texts a term can be and still reveal an identifier, if it is in all texts of the identifier."""
+        return total ** (1 - disclosure) * F.pow(F.col(with_value), F.lit(disclosure)) * (1 + 1e-9)
+
     held = spans.select("text_hash", F.explode("spans.value").alias("value")).distinct()
     holders = held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).filter(F.col("with_value") >= support)
-    values = stored(held.join(holders, "value").groupBy("text_hash").agg(F.collect_list(F.struct("value", "with_value")).alias("values")))
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    inside = texts.join(values, "text_hash", "left_semi").select("text_hash", _terms("text").alias("term")).distinct()
-    together = inside.join(values, "text_hash").select("term", F.explode("values").alias("v")).select("term", "v.*")
-    together = together.groupBy("value", "with_value", "term").agg(F.count(F.lit(1)).alias("both"))
-    together = stored(together.filter((F.col("both") >= support) & ~F.contains("value", "term")))
-    words = texts.select("text_hash", _terms("text").alias("term")).join(together.select("term").distinct(), "term", "left_semi")
-    frequency = words.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = F.lit(float(max(2, spans.select("text_hash").distinct().count())))
+    held = stored(held.join(holders, "value"))
+    widest = stored(held.groupBy("text_hash").agg(F.max("with_value").alias("widest")))
+    words = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(widest, "text_hash")
+    words = words.select("text_hash", "widest", _terms("text").alias("term"))
+    # Most words are too common to reveal anything. They are left out where they are read, the others after a join.
+    words = words.join(F.broadcast(_most_common(frequency)), F.col("term") == F.col("known"), "left")
+    words = words.filter(F.col("known").isNull() | (F.col("known_n") <= most("widest"))).select("text_hash", "widest", "term").distinct()
+    words = words.join(frequency, "term").filter(F.col("with_term") <= most("widest")).select("text_hash", "term", "with_term")
+    together = words.join(held, "text_hash").filter((F.col("with_term") <= most("with_value")) & ~F.contains("value", "term"))
+    together = together.groupBy("value", "with_value", "term", "with_term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= support)
     revealed = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
-    known = together.join(frequency, "term")
     # An identifier that every text holds has no information to reveal.
-    return known.filter((revealed > 0) & (revealed >= disclosure * F.log2(total / F.col("with_value")))).select("term").distinct()
+    return together.filter((revealed > 0) & (revealed >= disclosure * F.log2(total / F.col("with_value")))).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
@@ -107,9 +130,14 @@ def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), identifier_spans(text).alias("spans"))
     found = stored(found.select("doc_id", "text_hash", "spans"))
-    terms = stored(_disclosing_terms(found, docs, disclosure, support))
+    frequency = stored(_term_frequency(found, docs, support))
+    terms = stored(_disclosing_terms(found, docs, frequency, disclosure, support))
+    harmless = _most_common(frequency).join(terms, F.col("known") == F.col("term"), "left_anti")
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("term"))
+    words = words.join(F.broadcast(harmless), F.col("term") == F.col("known"), "left_anti")
     per_doc = words.join(terms, "term").groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
+    # Stored first, so that its size is known and whole texts are only shuffled where it is large.
+    per_doc = stored(per_doc)
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
         per_doc, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     )

@@ -240,3 +240,48 @@ def test_more_languages_than_a_table_has_bits(documents):
     found = identify_languages(documents([*texts, "½ ²", "", "٣ _"], langs)).collect()
     assert all(r.lang_pred == langs.get(r.doc_id, "und") for r in found) and len(found) == 563
     assert identify_languages(documents(texts).limit(0)).count() == 0
+
+
+def plain_spans(text: str) -> str:
+    """Identifiers found with Python's regular expressions, one kind after another."""
+    byte = lambda parts: all(int(p) <= 255 for p in parts.split("."))
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", byte),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    found = [(m.start(), n, m.end(), kind) for n, (kind, (p, ok)) in enumerate(kinds.items()) for m in re.finditer(p, text) if ok(m[0])]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_identifiers_match_plain_patterns(documents):
+    """Random strings made up of the characters that identifiers consist of."""
+    rng = random.Random(5)
+    parts = ["@", ".", "+", "-", " ", "(", ")", "a", "é", "%", "1", "42", "4242 4242 4242 4242", "255", "256", "10.1.2.3", "+49 30 12345678", "a@b.c", "\n"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 40))) for _ in range(400)]
+    docs = documents(texts)
+    got = {r.doc_id: ",".join(s for s in r.spans.split(",") if not s.startswith("term")) for r in find_personal_data(docs.union(docs.limit(5))).collect()}
+    assert got == {i: plain_spans(t) for i, t in enumerate(texts, 1)}
+    assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_revealing_terms_match_counting_all_pairs(documents):
+    """Made-up names beside made-up addresses, with copies of some texts."""
+    rng = random.Random(6)
+    texts = []
+    for _ in range(150):
+        who = rng.randrange(12)
+        words = [f"word{int(rng.paretovariate(0.6)) % 80}" for _ in range(12)] + [f"name{who}"] * (rng.random() < 0.8)
+        texts.append(" ".join(words + [f"u{who}@mail.org"] * (rng.random() < 0.6)))
+    docs = documents(texts + texts[:30] * 3)
+    different = {t: (set(re.findall(r"[^\W_]{3,}", t)), set(re.findall(r"\S+@\S+", t))) for t in texts}
+    total, terms = len(different), Counter(w for words, _ in different.values() for w in words)
+    values = Counter(v for _, held in different.values() for v in held)
+    both = Counter((v, w) for words, held in different.values() for v in held for w in words)
+    tells = lambda v, w, n: n >= 3 and w not in v and np.log2(n * total / terms[w] / values[v]) >= 0.8 * np.log2(total / values[v]) > 0
+    revealing = {w for (v, w), n in both.items() if tells(v, w, n)}
+    marked = {t[s.start : s.end] for t, r in zip(texts, personal_spans(docs).orderBy("doc_id").collect()) for s in r.spans if s.kind == 4}
+    assert marked == revealing and len(revealing) > 3
