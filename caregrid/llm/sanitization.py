@@ -26,6 +26,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"[\p{L}\p{N}]{3,}"
 #: Number of common terms that every task holds, to leave them out before rows are shuffled.
 KNOWN = 1 << 16
+#: Size of the filter that tells which texts may hold a revealing term, in bits: 4 MB, whatever the corpus.
+FILTER_BITS = 1 << 25
 
 
 def _spans(text: Column, pattern: Column, kind: int) -> Column:
@@ -119,6 +121,19 @@ def _disclosing_terms(spans: DataFrame, docs: DataFrame, frequency: DataFrame, d
     return together.filter((revealed > 0) & (revealed >= disclosure * F.log2(total / F.col("with_value")))).select("term").distinct()
 
 
+def _possibly_in(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``hash`` may be a ``text_hash`` of ``hashes``; none that is gets lost.
+
+    A bitmap of fixed size is sent to every task, so that few other texts take part in a join.
+    """
+    bit = lambda name: F.pmod(F.col(name), F.lit(FILTER_BITS))
+    place = lambda name: bit(name) % 32768
+    maps = hashes.groupBy(F.floor(bit("text_hash") / 32768).alias("part")).agg(F.bitmap_construct_agg(place("text_hash")).alias("bitmap"))
+    found = texts.join(F.broadcast(maps), F.floor(bit("hash") / 32768) == F.col("part"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place("hash") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    return found.filter(F.getbit(byte, (place("hash") % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` (start, kind number, end, value) of every document.
 
@@ -136,9 +151,9 @@ def personal_spans(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("term"))
     words = words.join(F.broadcast(harmless), F.col("term") == F.col("known"), "left_anti")
     per_doc = words.join(terms, "term").groupBy("doc_id", "text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
-    # Stored first, so that its size is known and whole texts are only shuffled where it is large.
+    # Stored first, so that its size is known; where it is large, only texts that hold a term are shuffled.
     per_doc = stored(per_doc)
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
+    texts = _possibly_in(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text"), per_doc).join(
         per_doc, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     )
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
