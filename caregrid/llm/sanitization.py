@@ -172,10 +172,8 @@ def _listed(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3) -> DataFrame:
     """Counts per kind, a digest of the identifiers' spans, and all spans as ``kind:start:end`` text, for every document."""
     found = personal_spans(docs, disclosure, support)
-    counts = [
-        F.size(F.filter("spans", lambda s, n=number: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
-        for number, kind in enumerate(PATTERNS)
-    ]
+    # The functions take one parameter: a second one, even with a default, would get the span's index.
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("bigint").alias(f"n_{kind}") for number, kind in enumerate(PATTERNS)]
     base = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 

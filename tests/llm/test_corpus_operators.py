@@ -106,6 +106,13 @@ def test_identifiers_and_sanitised_text(documents):
     assert {r.doc_id: r.t for r in found}[1] == "é mail <email> now"
 
 
+def test_identifiers_are_counted_by_kind(documents):
+    """Made-up addresses and numbers: the place of an identifier in the text doesn't matter for its count."""
+    texts = ["call +1 (555) 010-9999", "10.0.0.1 and 10.0.0.2, a@b.org", "4111 1111 1111 1111 a@b.org c@d.org", "none", None]
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in find_personal_data(documents(texts)).collect()}
+    assert got == {1: (0, 0, 0, 1), 2: (1, 2, 0, 0), 3: (2, 0, 1, 0), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
+
+
 def test_terms_that_reveal_an_identifier_are_marked(documents):
     other = [f"plain text number {i} with words" for i in range(30)]
     docs = documents([*[f"item {i} Zanzibar desk mail x@y.org" for i in range(4)], *other])
