@@ -24,7 +24,7 @@ from caregrid.entities import ENTITIES, Entity
 from caregrid.plans.bronze import BRONZE, PARTITION, stamp_bronze, streamed_table
 from caregrid.sources.feeds import CSV_OPTIONS, text_cells
 from caregrid.sources.paths import join_path
-from caregrid.sources.tables import Warehouse
+from caregrid.sources.tables import CODEC, Warehouse
 
 
 def read_feed_stream(
@@ -64,6 +64,7 @@ def start_bronze_stream(
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", join_path(checkpoint_root, feed.name))
+        .option("compression", CODEC)
         .partitionBy(*PARTITION)
         .queryName(f"bronze_stream_{wh.prefix}_{feed.name}")
     )
