@@ -1,10 +1,12 @@
 """Bronze, silver and gold jobs on small delivered files built by the tests."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from caregrid.entities import ENCOUNTERS, PATIENTS
+from caregrid.entities import ENCOUNTERS, PATIENTS, entity
+from caregrid.operators.joins import enforce_reference, lookup_surrogate_key
 from caregrid.plans import bronze as B
 from caregrid.plans import gold as G
 from caregrid.plans import pipeline as P
@@ -192,3 +194,21 @@ def test_a_patients_delivery_without_new_ids_leaves_facts_alone(spark, workdir):
     P.merge_patients_delivery(spark, wh, "b2")
     assert {r.patient_id: r.gender for r in wh.read("gold", "dim_patient").collect()} == {"p1": "F", "p2": "X"}
     assert wh.read("gold", "fact_encounter").inputFiles() == facts
+
+
+def test_tables_are_stored_compactly(spark, workdir):
+    wh = Warehouse(spark, workdir, register=False)
+    wh.overwrite(spark.range(3), "silver", "replaced")
+    wh.append(spark.range(3).selectExpr("id", "'b1' AS day"), "bronze", "grown", ["day"])
+    files = [f for _, _, names in os.walk(workdir) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_sparse_feeds_meet_patients_without_a_broadcast(spark):
+    patients = spark.createDataFrame([("p1", 1), ("p2", 2)], "patient_id string, patient_key int")
+    rows = spark.createDataFrame([("p1",), ("p3",), (None,)], "patient_id string")
+    for feed in P.SPARSE_FEEDS:
+        known = P._to_join(patients, entity(feed))
+        for joined in (enforce_reference(rows, known, "patient_id"), lookup_surrogate_key(rows, known)):
+            assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+            assert [r.patient_id for r in joined.collect()] == ["p1"]
