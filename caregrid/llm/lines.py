@@ -1,128 +1,246 @@
-"""Fuzzy line deduplication across a corpus, in DataFrame operations only.
+"""Fuzzy line deduplication across a corpus.
 
 Lines are normalised. Different lines that are alike enough always share one of
 their rarest runs of consecutive words, because few edits can't break all of
-them. Lines that share such a run meet in a join, and their edit similarity is
-verified. Of every connected group of lines only the first occurrence stays.
+them. Runs are dealt by hash, many to a row, so lines that share one meet; their
+edit similarity is then verified. Of every connected group of lines only the
+first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+import unicodedata
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.components import connected_components
 from caregrid.llm.storage import stored
+from caregrid.llm.substrings import BASE, mixed, stretch_hashes
+from caregrid.llm.tokens import by_bytes
 
 PLACE = ("doc_id", "text_hash", "line_no")
 #: Keeps products such as 0.2 * 5 from falling just under the whole number they stand for.
 TINY = 1e-9
 #: Entries of the table of how common runs are. It only sets their order, so runs may share an entry.
 BUCKETS = 1 << 20
+#: Bits of a run's hash that tell runs apart, and how many of them a row's part number stands for.
+RUN_BITS, PART_BITS = 36, 4
+#: Lines ordered at once, so that a line's number, a rank and a run's hash fit in 64 bits.
+BLOCK = 1 << 20
+#: Runs counted for each part that the rare ones are dealt to.
+RUNS_A_PART = 1 << 20
+#: Rows of runs on their way to the part where lines that share one meet.
+DEALT = pa.schema({"part": pa.int32(), "runs": pa.binary(), "ids": pa.binary()})
+#: Sets of up to so many lines are compared pair by pair.
+FEW = 8
+#: A line's top byte is the logarithm of its number of words, in steps of 1 / STEPS.
+STEPS = 8
+
+
+@lru_cache(maxsize=1)
+def _characters() -> np.ndarray:
+    """A random number for every letter and digit, 0 for all other characters."""
+    known = np.array([unicodedata.category(chr(c))[0] in "LN" for c in range(0x110000)])
+    return np.where(known, mixed(np.arange(1, 0x110001, dtype=np.uint64)), np.uint64(0))
+
+
+class Lines:
+    """The lines of some texts that have a word, where words are lower-case letters and digits.
+
+    ``owner`` and ``number`` place a line, ``ids`` names its words, which are
+    ``words[first:first + size]``.
+    """
 
-
-def normalised(line: Column | str) -> Column:
-    """Lower-case letters and digits; everything between them is one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    def __init__(self, texts: list[str]):
+        codes = np.frombuffer("\n".join(texts).lower().encode("utf-32-le"), np.uint32)
+        values = _characters()[codes]
+        inside = np.concatenate([[False], values != 0, [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        self.words = stretch_hashes(values, starts, ends)
+        bounds = np.concatenate([[0], np.searchsorted(starts, np.flatnonzero(codes == 10)), [len(starts)]])
+        held = np.array([text.count("\n") + 1 for text in texts])
+        some = np.flatnonzero(np.diff(bounds))
+        self.owner = np.repeat(np.arange(len(texts)), held)[some]
+        self.number = some - (np.cumsum(held) - held)[self.owner]
+        self.first, self.size = bounds[some], np.diff(bounds)[some]
+        length = np.floor(STEPS * np.log2(self.size)).astype(np.uint64)
+        hashes = stretch_hashes(self.words, self.first, self.first + self.size)
+        self.ids = (length << np.uint64(56) | hashes >> np.uint64(8)).view(np.int64)
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all single words, or of all pairs of neighbours, where both ends count as a neighbour; and runs per line."""
+        if size == 1:
+            return self.words, self.size
+        ended = np.insert(self.words, np.append(self.first, len(self.words)), np.uint64(0))
+        return mixed(ended[:-1] * np.uint64(3) + ended[1:]), self.size + 1
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    """Rows and their lines, a bounded number of characters at a time."""
+    for batch in batches:
+        start = 0
+        for texts in by_bytes((text.as_py() or "" for text in batch["text"]), 1_000_000):
+            yield batch.slice(start, len(texts)), Lines(texts)
+            start += len(texts)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Place, normalised ``text``, its hash ``line`` and its ``words`` of every line that has a word."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = texts.select(*PLACE, normalised("line").alias("text")).filter("text != ''")
-    return lines.select(*PLACE, "text", F.xxhash64("text").alias("line"), F.size(F.split("text", " ")).alias("words"))
+    """Place and ``line``, the hash of its words, of every line that has a word."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, lines in _batches(batches):
+            of = pa.array(lines.owner)
+            yield pa.record_batch([rows["doc_id"].take(of), rows["text_hash"].take(of), pa.array(lines.number, pa.int32()), pa.array(lines.ids)], [*PLACE, "line"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(places, f"doc_id {kind}, text_hash bigint, line_no int, line bigint")
 
-def _first_of_each(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``line``, ``text`` and ``words`` of one occurrence of every different line; only repeated ones are looked up."""
-    repeated = stored(distinct.filter("n > 1").select(F.col("line").alias("again"), "first"))
-    found = lines.join(repeated, F.col("line") == F.col("again"), "left")
-    return found.filter(F.col("again").isNull() | F.struct(*PLACE).eqNullSafe(F.col("first"))).select("line", "text", "words")
 
+def _how_common(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """Ranks of runs from 0 (rare) to 127, a table of fixed size by their last bits, and the number of all runs."""
+    slices = 64
 
-def _runs(size: int) -> Column:
-    """Hashes of all single words of ``text``, or of all pairs of neighbours, where both ends count as a neighbour."""
-    if size == 1:
-        return F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-    end = F.lit(" ")
-    return F.zip_with(F.split(F.concat(end, "text"), " "), F.split(F.concat("text", end), " "), lambda one, other: F.xxhash64(one, other))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for _, lines in _batches(batches):
+            counts += np.bincount((lines.runs(size)[0] & np.uint64(BUCKETS - 1)).view(np.int64), minlength=BUCKETS)
+        yield pa.record_batch({"slice": pa.array(range(slices), pa.int32()), "counts": pa.array([c.tobytes() for c in np.split(counts, slices)])})
 
+    def add(tables: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.int64) for c in tables["counts"])
+        ranks = np.minimum(4 * np.log2(total + 1), 127).astype(np.uint8)
+        return pa.table({"slice": tables["slice"][:1], "ranks": pa.array([ranks.tobytes()]), "n": [int(total.sum())]})
 
-def _how_common(lines: DataFrame, size: int) -> Callable[[Column], Column]:
-    """Rank of a run's hash from 0 (rare) to 127, from a table of fixed size."""
-    # An outer explode spares a filter that would build the runs once more.
-    buckets = lines.select(F.explode_outer(_runs(size)).alias("run")).groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket"))
-    counts = buckets.agg(F.count(F.lit(1)).alias("n")).union(lines.sparkSession.range(BUCKETS).select("id", F.lit(1)))
-    ranks = counts.groupBy("bucket").agg(F.least(F.floor(4 * F.log2(F.sum("n"))) + 1, F.lit(127)).alias("rank"))
-    # One character per bucket, gathered in 1024 strings.
-    entries = F.array_sort(F.collect_list(F.struct("bucket", F.char("rank").alias("rank"))))
-    strings = ranks.groupBy(F.shiftright("bucket", 10).alias("at")).agg(F.array_join(entries["rank"], "").alias("ranks"))
-    table = bytearray("".join(r.ranks for r in sorted(strings.collect())), "ascii")
-    return lambda run: F.ascii(F.substring(F.lit(table), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string"))
+    counted = docs.select("text").mapInArrow(count, "slice int, counts binary")
+    found = sorted(counted.groupBy("slice").applyInArrow(add, "slice int, ranks binary, n bigint").collect())
+    return np.frombuffer(b"".join(r.ranks for r in found) or bytes(BUCKETS), np.uint8), sum(r.n for r in found)
 
 
-def _rare_runs(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
-    """``line``, ``words`` and the runs (``key``) of which two lines that are alike share at least one.
+def _rare_runs(lines: Lines, ranks: np.ndarray, size: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of which two lines that are alike share at least ``size``, and the lines that hold them.
 
     An edit breaks at most ``size`` runs, so at most ``size * (1 - similarity)``
     runs a word are missing from a line's match. With all runs in one order, the
-    first that both lines have comes after no more than these. The order puts
-    rare runs first, so that few unlike lines meet.
+    first ``size`` that both lines have come among no more than these. The order
+    puts rare runs first, so that few unlike lines meet. The second time that a
+    line has a run counts as another run.
     """
     unlike = 1 - similarity
-    size = max(1, min(2, int(0.6 / max(unlike, TINY) + TINY)))
-    common = _how_common(lines, size)
-    ordered = F.sort_array(F.transform(_runs(size), lambda run: F.shiftleft(common(run).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(run, 8))))
-    most = F.floor(F.col("words") * size * unlike + TINY).cast("int") + 1
-    # Shorter lines can't lose or gain a word and stay alike.
-    long_enough = first.filter(F.col("words") * unlike >= similarity - TINY)
-    return long_enough.select("line", "words", F.explode_outer(F.array_distinct(F.slice(ordered, F.lit(1), most))).alias("key"))
+    runs, held = lines.runs(size)
+    ends = np.cumsum(held)
+    order = ranks[(runs & np.uint64(BUCKETS - 1)).view(np.int64)].astype(np.uint64) << np.uint64(RUN_BITS) | runs >> np.uint64(64 - RUN_BITS)
+    # Shorter lines can't lose or gain a word and stay alike. Copies have the same runs.
+    wanted = np.zeros(len(held), bool)
+    wanted[np.unique(lines.ids, return_index=True)[1]] = True
+    most = np.where(wanted & (lines.size * unlike >= similarity - TINY), np.floor(lines.size * size * unlike + TINY).astype(np.int64) + size, 0)
+    for at in range(0, len(held), BLOCK):
+        some = held[at : at + BLOCK]
+        line = np.repeat(np.arange(len(some)), some)
+        start = ends[at] - held[at]
+        ordered = np.sort(line.astype(np.uint64) << np.uint64(RUN_BITS + 7) | order[start : start + len(line)])
+        every = np.arange(len(line))
+        chosen = every - np.repeat(np.cumsum(some) - some, some) < most[at : at + BLOCK][line]
+        again = every - np.maximum.accumulate(np.where(np.append(True, ordered[1:] != ordered[:-1]), every, 0))
+        run = ordered[chosen] + again[chosen].astype(np.uint64) * np.uint64(BASE)
+        yield run & np.uint64((1 << RUN_BITS) - 1), lines.ids[at : at + BLOCK][line[chosen]]
+
+
+def _steps(similarity: float) -> int:
+    """How far the top bytes of two lines that are alike can be apart."""
+    return math.ceil(STEPS * math.log2(1 / max(similarity, TINY)) + TINY)
+
+
+def _sharing(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Sets of ``lines`` that share rare runs and are long enough to be alike, and the number ``n`` of runs that a set shares."""
+    ranks, n = _how_common(docs, size)
+    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    parts = (1 << PART_BITS) * (1 + (n // RUNS_A_PART >> PART_BITS))
+    steps = _steps(similarity)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in _batches(batches):
+            for runs, ids in _rare_runs(lines, table.value, size, similarity):
+                part = (runs % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                runs, ids = (runs[order] >> np.uint64(PART_BITS)).astype(np.uint32), ids[order]
+                held = np.bincount(part, minlength=parts)
+                some, ends = np.flatnonzero(held), np.cumsum(held)
+                cuts = [slice(ends[p] - held[p], ends[p]) for p in some]
+                yield pa.RecordBatch.from_pydict({"part": some, "runs": [runs[c].tobytes() for c in cuts], "ids": [ids[c].tobytes() for c in cuts]}, DEALT)
+
+    def meet(dealt: pa.Table) -> pa.Table:
+        runs = np.frombuffer(b"".join(dealt["runs"].to_pylist()), np.uint32)
+        ids = np.frombuffer(b"".join(dealt["ids"].to_pylist()), np.uint64)
+        order = np.lexsort((ids, runs))
+        runs, ids = runs[order], ids[order]
+        same = np.append(False, runs[1:] == runs[:-1])
+        fresh = ~(same & np.append(False, ids[1:] == ids[:-1]))
+        runs, ids = runs[fresh], ids[fresh]
+        length = (ids >> np.uint64(56)).astype(np.int64)
+        # Lines on both sides of a gap in length are never alike.
+        starts = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (np.diff(length) > steps)))
+        sizes = np.diff(np.append(starts, len(ids)))
+        ids = ids[np.repeat(sizes > 1, sizes)].view(np.int64)
+        ends = np.append(0, np.cumsum(sizes[sizes > 1]))
+        return pa.table({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
+
+    dealt = docs.select("text").mapInArrow(deal, "part int, runs binary, ids binary")
+    return dealt.groupBy("part").applyInArrow(meet, "lines array<bigint>").groupBy("lines").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _sharing(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
-    """Every line under each rare run (``key``) that it shares with others; ``head`` is the smallest line that shares it."""
-    # Dealt once by key, for the heads and for the join with them.
-    keyed = _rare_runs(lines, first, similarity).repartition("key")
-    heads = keyed.groupBy("key").agg(F.min(F.struct("line", "words")).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return keyed.join(heads.select("key", "head").hint("merge"), "key")
+def _as_long(one: str, other: str, similarity: float) -> Column:
+    """Whether the numbers of words of two lines may differ by no more than the edits allowed."""
+    return F.abs(F.shiftrightunsigned(one, 56) - F.shiftrightunsigned(other, 56)) <= _steps(similarity)
 
 
-def _as_long(one: str, other: str, similarity: float) -> Column:
-    """Whether two numbers of words differ by no more than the edits allowed."""
-    return F.least(one, other) >= F.greatest(one, other) * similarity - TINY
+def _few(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines of small sets, and the number ``n`` of runs that such a set shares."""
+    one = sets.filter(F.size("lines") <= FEW).select("lines", "n", F.explode("lines").alias("a"))
+    pairs = one.select("a", F.explode("lines").alias("b"), "n")
+    return pairs.filter((F.col("a") < F.col("b")) & _as_long("a", "b", similarity))
 
 
-def _near_heads(sharing: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a line and the head of a run: at most one for each run of a line, however many lines share it."""
-    pairs = sharing.select(F.col("head.line").alias("a"), F.col("head.words").alias("words_a"), F.col("line").alias("b"), "words")
-    return pairs.filter((F.col("a") != F.col("b")) & _as_long("words_a", "words", similarity)).select("a", "b").distinct()
+def _near_heads(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and the first of a large set: at most one for each line of a set, however many share the run."""
+    pairs = sets.filter(F.size("lines") > FEW).select(F.col("lines")[0].alias("a"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("b"))
+    return pairs.filter(_as_long("a", "b", similarity)).distinct()
 
 
-def _near_elsewhere(sharing: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a run and that ``groups`` (``node``, ``root``) does not connect yet."""
+def _near_elsewhere(sets: DataFrame, groups: DataFrame, runs: int, similarity: float) -> DataFrame:
+    """Pairs of lines of large sets that share enough ``runs`` and that ``groups`` (``node``, ``root``) does not connect yet."""
+    # Heads have been compared with all lines of their sets.
+    larger = sets.filter(F.size("lines") > FEW).select(F.xxhash64("lines").alias("key"), "n", F.posexplode("lines").alias("at", "line"))
+    rooted = larger.join(groups, F.col("line") == F.col("node"), "left")
+    rooted = stored(rooted.select("key", "n", "at", "line", F.coalesce("root", "line").alias("root")))
+    # Only sets with lines of several groups can connect anything else.
+    several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("key")
+    left = stored(rooted.filter("at > 0").join(several, "key").select("key", "n", "line", "root"))
+    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("root").alias("root_b"))
+    apart = (F.col("key") == F.col("key_b")) & (F.col("line") < F.col("b")) & (F.col("root") != F.col("root_b"))
+    pairs = left.join(right, apart & _as_long("line", "b", similarity)).select(F.col("line").alias("a"), "b", "n", F.lit(True).alias("large"))
+    both = pairs.union(_few(sets, similarity).select("a", "b", "n", F.lit(False))).groupBy("a", "b")
+    return both.agg(F.sum("n").alias("n"), F.max("large").alias("large")).filter(F.col("large") & (F.col("n") >= runs)).select("a", "b")
 
-    def rooted(rows: DataFrame, line: str, name: str) -> DataFrame:
-        roots = groups.select(F.col("node").alias("__node"), F.col("root").alias("__root"))
-        return rows.join(roots, F.col(line) == F.col("__node"), "left").withColumn(name, F.coalesce("__root", line)).drop("__node", "__root")
 
-    pairs = sharing.select(F.col("head.line").alias("a"), F.col("line").alias("b")).filter("a != b").distinct()
-    apart = stored(rooted(rooted(pairs, "a", "root_a"), "b", "root_b").filter("root_a != root_b").select("a", "b"))
-    # Only runs with a line that isn't in its head's group can connect anything else.
-    mixed = stored(sharing.join(apart, (F.col("head.line") == F.col("a")) & (F.col("line") == F.col("b"))).select("key").distinct())
-    # Heads have been compared with all lines of their runs.
-    left = sharing.filter("line != head.line").join(mixed, "key").select("key", "line", "words")
-    left = stored(rooted(left, "line", "root"))
-    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("words").alias("words_b"), F.col("root").alias("root_b"))
-    apart = (F.col("key") == F.col("key_b")) & (F.col("root") < F.col("root_b")) & _as_long("words", "words_b", similarity)
-    return left.join(right, apart).select(F.col("line").alias("a"), "b").distinct()
+def _letters(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``letters`` of every wanted ``line``: one of 53248 per word, so that edit distance counts words and long lines stay cheap."""
 
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in _batches(batches):
+            ids, at = np.unique(lines.ids, return_index=True)
+            flat = (lines.words % np.uint64(0xD000) + np.uint64(0x800)).astype(">u2")
+            found = [flat[a:b].tobytes() for a, b in zip(lines.first[at], lines.first[at] + lines.size[at], strict=True)]
+            yield pa.record_batch({"line": ids, "letters": pa.array(found, pa.binary())})
 
-def _as_letters(line: str) -> Column:
-    """One letter (of 4096) per word, so that edit distance counts words and long lines stay cheap."""
-    letter = F.transform(F.split(line, " "), lambda w: F.concat(F.lit("4"), F.right(F.hex(F.xxhash64(w)), F.lit(3))))
-    return F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
+    found = docs.select("text").mapInArrow(letters, "line bigint, letters binary").join(wanted, "line", "left_semi")
+    return stored(found.dropDuplicates(["line"]).select("line", F.decode("letters", "UTF-16BE").alias("letters")))
 
 
 def _verified(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFrame:
@@ -134,19 +252,23 @@ def _verified(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFr
     return both.filter(F.expr(f"levenshtein(x, y, {most}) >= 0")).select("a", "b")
 
 
-def _alike(lines: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
+def _alike(docs: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` of all lines connected by likeness.
 
-    Lines are first linked to the heads of their runs; only lines that this
-    leaves apart are compared with each other. So many variants of one line
-    cost links in proportion to their number, and no connection is lost.
+    In large sets, lines are first linked to one of them; only lines that this
+    leaves apart are compared with each other. So many variants of one line cost
+    links in proportion to their number, and no connection is lost.
     """
-    sharing = stored(_sharing(lines, first, similarity))
-    letters = lines.join(sharing.select("line").distinct(), "line", "left_semi")
-    letters = stored(letters.select("line", _as_letters("text").alias("letters")).distinct())
-    links = stored(_verified(_near_heads(sharing, similarity), letters, similarity))
+    size = max(1, min(2, int(0.6 / max(1 - similarity, TINY) + TINY)))
+    sets = stored(_sharing(docs, size, similarity))
+    few = _few(sets, similarity).groupBy("a", "b").agg(F.sum("n").alias("n")).filter(F.col("n") >= size).select("a", "b")
+    near = stored(few.union(_near_heads(sets, similarity)).distinct())
+    compared = near.select(F.explode(F.array("a", "b")).alias("line"))
+    wanted = compared.union(sets.filter(F.size("lines") > FEW).select(F.explode("lines"))).distinct()
+    letters = _letters(docs, stored(wanted))
+    links = stored(_verified(near, letters, similarity))
     groups = connected_components(links)
-    more = stored(_verified(_near_elsewhere(sharing, groups, similarity), letters, similarity))
+    more = stored(_verified(_near_elsewhere(sets, groups, size, similarity), letters, similarity))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -158,13 +280,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     smallest ``doc_id``, then text hash, then line number stays. Lines without a
     letter or digit are never repeats. Rows equal in id and text count as one row.
     """
-    lines = stored(_lines(docs))
-    distinct = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")))
-    groups = _alike(lines, _first_of_each(lines, distinct), similarity)
-    grouped = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
-    kept = grouped.groupBy("root").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).filter(F.col("n") > 1)
-    keep = grouped.select("line", "root").join(kept.select("root", "keep"), "root").select("line", "keep")
-    repeats = lines.select(*PLACE, "line").join(keep, "line").filter(~F.struct(*PLACE).eqNullSafe(F.col("keep")))
+    groups = _alike(docs, similarity)
+    rooted = _lines(docs).join(groups, F.col("line") == F.col("node"), "left")
+    rooted = stored(rooted.select(*PLACE, F.coalesce("root", "line").alias("root")))
+    kept = rooted.groupBy("root").agg(F.min(F.struct(*PLACE)).alias("keep"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeats = rooted.join(kept, "root").filter(~F.struct(*PLACE).eqNullSafe(F.col("keep")))
     return repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("repeats"))
 
 

@@ -30,19 +30,20 @@ BYTE_VALUES = np.frombuffer(b"".join(hashlib.blake2b(bytes([b]), digest_size=8).
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads every bit of unsigned 64-bit numbers over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def _stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for every pair of ends."""
     with np.errstate(over="ignore"):
         up = np.cumprod(np.full(len(values), BASE, np.uint64))
         down = np.cumprod(np.full(len(values), INVERSE, np.uint64))
         sums = np.append(np.uint64(0), np.cumsum(values * up))
-        return _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,15 +57,15 @@ def window_hashes(texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray
     nothing = np.empty(0, np.int64)
     if len(starts) < window:
         return nothing, nothing, nothing, nothing, nothing
-    words = _stretch_hashes(BYTE_VALUES[flat], starts, ends)
+    words = stretch_hashes(BYTE_VALUES[flat], starts, ends)
     at = np.arange(len(words) - window + 1)
     whole = owner[at] == owner[at + window - 1]
     places = np.arange(len(words) - ANCHOR + 1)
-    anchors = _stretch_hashes(words, places, places + ANCHOR)
+    anchors = stretch_hashes(words, places, places + ANCHOR)
     best = at + np.lib.stride_tricks.sliding_window_view(anchors, window - ANCHOR + 1).argmin(1)
     first_word = np.searchsorted(owner, np.arange(len(texts)))
     at, best = at[whole], best[whole]
-    hashes = _stretch_hashes(words, at, at + window).view(np.int64)
+    hashes = stretch_hashes(words, at, at + window).view(np.int64)
     return owner[at], at - first_word[owner[at]], hashes, best, anchors.view(np.int64)
 
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small texts made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -224,6 +225,24 @@ def test_near_lines_of_all_lengths_match_brute_force(documents):
     assert [got[i + 1] for i in range(len(texts))] == expected and sum(expected) > 30
 
 
+def test_lines_without_a_match_are_not_written_again(spark, documents):
+    """Made-up lines that are all different; tables on disk hold where lines are, not what they say."""
+    rng = random.Random(9)
+    texts = ["\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(10)) for _ in range(300)]
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    written = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+    before = written()
+    assert find_repeated_lines(documents(texts)).filter("n_removed > 0").count() == 0
+    assert written() - before < sum(map(len, texts)) / 4
+
+
+def test_letters_of_any_script_make_words(documents):
+    """Made-up lines that differ only in case, signs and spaces between words."""
+    texts = ["ÀÉ ñandú 東京 ٣ Σας", "àé -- ÑANDÚ\t東京, ٣ σας!", "àé ñandú 東京 ٤ σας", "___ \u0301 …", "\u0301"]
+    got = {r.doc_id: r.n_removed for r in find_repeated_lines(documents(texts), similarity=0.9).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 0, 5: 0}
+
+
 def test_fingerprints_link_whichever_two_bits_differ(spark):
     """Every pair of bit positions is a pair of fingerprints; groups are far from each other."""
     rng = random.Random(8)
