@@ -127,8 +127,8 @@ def _rare_runs(lines: Lines, ranks: np.ndarray, size: int, similarity: float) ->
     """Runs of which two lines that are alike share at least ``size``, and the lines that hold them.
 
     An edit breaks at most ``size`` runs, so at most ``size * (1 - similarity)``
-    runs a word are missing from a line's match. With all runs in one order, the
-    first ``size`` that both lines have come among no more than these. The order
+    runs a word are missing from a line's match. With all runs in one order, that
+    many and ``size`` more hold the first ``size`` that both lines have. The order
     puts rare runs first, so that few unlike lines meet. The second time that a
     line has a run counts as another run.
     """
