@@ -212,3 +212,19 @@ def test_sparse_feeds_meet_patients_without_a_broadcast(spark):
         for joined in (enforce_reference(rows, known, "patient_id"), lookup_surrogate_key(rows, known)):
             assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
             assert [r.patient_id for r in joined.collect()] == ["p1"]
+
+
+def test_rows_are_not_shuffled_to_check_their_patients(spark, workdir):
+    """Made-up conditions of known, unknown and missing patients; patients count as too many to broadcast."""
+    rows = [row("conditions", patient=p, code="c") for p in ("p1", "p2", "p2", "nobody", "")]
+    write_delivery(workdir, "patients", "b1", [patient_row("p1"), patient_row("p2")])
+    write_delivery(workdir, "conditions", "b1", rows)
+    wh = Warehouse(spark, f"{workdir}/wh", register=False)
+    patients = S.slv_patients(B.bronze_rows(spark, workdir, PATIENTS), NOW)
+    bronze = B.bronze_rows(spark, workdir, entity("conditions"))
+    unknown = P._scratch(wh, "silver", "_unknown")(S.unknown_patients(bronze, patients))
+    assert [r.patient_id for r in unknown.collect()] == ["nobody"]
+    checked = S.slv_child(bronze, patients, "conditions", unknown)
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.patient_id for r in checked.collect()) == ["p1", "p2", "p2"]
+    assert sorted(checked.collect()) == sorted(S.slv_child(bronze, patients, "conditions").collect())
