@@ -122,7 +122,7 @@ def language_of(text: Column | str, model: DataFrame | LanguageFilter, docs: Dat
             for text in texts:
                 some.append(text.as_py())
                 held += len(some[-1] or "")
-                if held > 1_000_000:
+                if held > 250_000:
                     for out, more in zip((found, scores), shared.value.predict(some), strict=True):
                         out += more
                     some, held = [], 0

@@ -2,14 +2,14 @@
 
 Lines are normalised. Different lines that are alike enough always share one of
 their rarest runs of consecutive words, because few edits can't break all of
-them. Runs are dealt by hash, many to a row, so lines that share one meet; their
-edit similarity is then verified. Of every connected group of lines only the
-first occurrence stays.
+them. Runs are dealt by hash, many to a row, so lines that share one meet. If the
+run stands at places that so few edits can't have moved it between, the lines don't
+match there; the edit similarity of the others is verified. Of every connected
+group of lines only the first occurrence stays.
 """
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,11 +36,16 @@ BLOCK = 1 << 20
 #: Runs counted for each part that the rare ones are dealt to.
 RUNS_A_PART = 1 << 20
 #: Rows of runs on their way to the part where lines that share one meet.
-DEALT = pa.schema({"part": pa.int32(), "runs": pa.binary(), "ids": pa.binary()})
+DEALT = pa.schema({"part": pa.int32(), "runs": pa.binary(), "ids": pa.binary(), "places": pa.binary()})
+#: What comes of lines that share a run: pairs of a small set, pairs with the first line of a large one, and its members.
+PAIR, HEAD, MEMBER = 0, 1, 2
+MET = pa.schema({"kind": pa.int8(), "a": pa.int64(), "b": pa.int64(), "n": pa.int32()})
 #: Sets of up to so many lines are compared pair by pair.
-FEW = 8
-#: A line's top byte is the logarithm of its number of words, in steps of 1 / STEPS.
-STEPS = 8
+FEW = 32
+#: The place of a run that a line has twice, or that is too far from an end: it may be anywhere.
+ANYWHERE = -1
+#: The most runs of a line whose places are told apart.
+PLACES = 1 << 15
 
 
 @lru_cache(maxsize=1)
@@ -70,9 +75,7 @@ class Lines:
         self.owner = np.repeat(np.arange(len(texts)), held)[some]
         self.number = some - (np.cumsum(held) - held)[self.owner]
         self.first, self.size = bounds[some], np.diff(bounds)[some]
-        length = np.floor(STEPS * np.log2(self.size)).astype(np.uint64)
-        hashes = stretch_hashes(self.words, self.first, self.first + self.size)
-        self.ids = (length << np.uint64(56) | hashes >> np.uint64(8)).view(np.int64)
+        self.ids = stretch_hashes(self.words, self.first, self.first + self.size).view(np.int64)
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all single words, or of all pairs of neighbours, where both ends count as a neighbour; and runs per line."""
@@ -86,7 +89,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
     """Rows and their lines, a bounded number of characters at a time."""
     for batch in batches:
         start = 0
-        for texts in by_bytes((text.as_py() or "" for text in batch["text"]), 1_000_000):
+        for texts in by_bytes((text.as_py() or "" for text in batch["text"]), 400_000):
             yield batch.slice(start, len(texts)), Lines(texts)
             start += len(texts)
 
@@ -123,14 +126,16 @@ def _how_common(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
     return np.frombuffer(b"".join(r.ranks for r in found) or bytes(BUCKETS), np.uint8), sum(r.n for r in found)
 
 
-def _rare_runs(lines: Lines, ranks: np.ndarray, size: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of which two lines that are alike share at least ``size``, and the lines that hold them.
+def _rare_runs(lines: Lines, ranks: np.ndarray, size: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of which two lines that are alike share at least ``size``, the lines that hold them, and where.
+
+    A place is the number of runs before it, times 65536, and of those after it.
 
     An edit breaks at most ``size`` runs, so at most ``size * (1 - similarity)``
     runs a word are missing from a line's match. With all runs in one order, that
     many and ``size`` more hold the first ``size`` that both lines have. The order
     puts rare runs first, so that few unlike lines meet. The second time that a
-    line has a run counts as another run.
+    line has a run counts as another run; as edits may remove either, both may be anywhere.
     """
     unlike = 1 - similarity
     runs, held = lines.runs(size)
@@ -144,88 +149,120 @@ def _rare_runs(lines: Lines, ranks: np.ndarray, size: int, similarity: float) ->
         some = held[at : at + BLOCK]
         line = np.repeat(np.arange(len(some)), some)
         start = ends[at] - held[at]
-        ordered = np.sort(line.astype(np.uint64) << np.uint64(RUN_BITS + 7) | order[start : start + len(line)])
+        ordered = line.astype(np.uint64) << np.uint64(RUN_BITS + 7) | order[start : start + len(line)]
+        at_place = np.argsort(ordered, kind="stable")
+        ordered = ordered[at_place]
         every = np.arange(len(line))
-        chosen = every - np.repeat(np.cumsum(some) - some, some) < most[at : at + BLOCK][line]
-        again = every - np.maximum.accumulate(np.where(np.append(True, ordered[1:] != ordered[:-1]), every, 0))
+        first = np.cumsum(some) - some
+        chosen = np.flatnonzero(every - first[line] < most[at : at + BLOCK][line])
+        new = np.append(True, ordered[1:] != ordered[:-1])
+        again = every - np.maximum.accumulate(np.where(new, every, 0))
         run = ordered[chosen] + again[chosen].astype(np.uint64) * np.uint64(BASE)
-        yield run & np.uint64((1 << RUN_BITS) - 1), lines.ids[at : at + BLOCK][line[chosen]]
-
-
-def _steps(similarity: float) -> int:
-    """How far the top bytes of two lines that are alike can be apart."""
-    return math.ceil(STEPS * math.log2(1 / max(similarity, TINY)) + TINY)
+        of = line[chosen]
+        before = at_place[chosen] - first[of]
+        anywhere = ~(new & np.append(new[1:], True))[chosen] | (some[of] > PLACES)
+        places = np.where(anywhere, ANYWHERE, before << 16 | (some[of] - 1 - before)).astype(np.int32)
+        yield run & np.uint64((1 << RUN_BITS) - 1), lines.ids[at : at + BLOCK][of], places
+
+
+def _in_reach(one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether a run can stand at both places of two lines that are alike: each word that moves it from either end is an edit."""
+    before, after = one >> 16, one & 0xFFFF
+    before_b, after_b = other >> 16, other & 0xFFFF
+    moved = np.abs(before - before_b) + np.abs(after - after_b)
+    longer = np.maximum(before + after, before_b + after_b) + 1
+    return (one == ANYWHERE) | (other == ANYWHERE) | (moved <= (1 - similarity) * longer + TINY)
+
+
+def _reaches(one: str, other: str, similarity: float) -> Column:
+    """:func:`_in_reach` of two columns."""
+    before, after = F.shiftright(one, 16), F.col(one).bitwiseAND(0xFFFF)
+    before_b, after_b = F.shiftright(other, 16), F.col(other).bitwiseAND(0xFFFF)
+    moved = F.abs(before - before_b) + F.abs(after - after_b)
+    longer = F.greatest(before + after, before_b + after_b) + 1
+    return (F.col(one) == ANYWHERE) | (F.col(other) == ANYWHERE) | (moved <= (1 - similarity) * longer + TINY)
+
+
+def _met(runs: np.ndarray, ids: np.ndarray, places: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Kind, ``a``, ``b`` and ``n`` of what lines that share a run give: pairs within reach, or a set's number, its lines and their places."""
+    order = np.argsort(runs)
+    same = runs[order[1:]] == runs[order[:-1]]
+    # Most runs are found once, and only the others need more order.
+    order = order[(np.append(False, same) | np.append(same, False))[: len(order)]]
+    order = order[np.lexsort((ids[order], places[order], runs[order]))]
+    runs, ids, places = runs[order], ids[order], places[order]
+    # Copies of a line meet at equal places.
+    fresh = np.append(True, (runs[1:] != runs[:-1]) | (ids[1:] != ids[:-1]))[: len(runs)]
+    runs, ids, places = runs[fresh], ids[fresh], places[fresh]
+    every = np.arange(len(runs))
+    new = np.append(True, runs[1:] != runs[:-1])[: len(runs)]
+    head = np.maximum.accumulate(np.where(new, every, 0))
+    held = np.bincount(head, minlength=len(runs))[head]
+
+    def near(kind: int, a: np.ndarray, b: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        close = (ids[a] != ids[b]) & _in_reach(places[a], places[b], similarity)
+        a, b = ids[a[close]], ids[b[close]]
+        return kind, np.minimum(a, b), np.maximum(a, b), np.ones(len(a), np.int32)
+
+    few = every[held <= FEW]
+    for apart in range(1, FEW):
+        few = few[few - head[few] + apart < held[few]]
+        yield near(PAIR, few, few + apart)
+    # Variants of one line mostly have a run at one place, so they are compared with the first line that has it there.
+    many = every[held > FEW]
+    there = np.maximum.accumulate(np.where(new | np.append(True, places[1:] != places[:-1])[: len(runs)], every, 0))
+    yield near(HEAD, there[many], many)
+    yield near(HEAD, head[many], many)
+    rest = many[many != head[many]]
+    yield MEMBER, runs[rest].astype(np.int64), ids[rest], places[rest]
 
 
 def _sharing(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Sets of ``lines`` that share rare runs and are long enough to be alike, and the number ``n`` of runs that a set shares."""
+    """What lines that share rare runs give, as rows of ``MET``; see :func:`_met`."""
     ranks, n = _how_common(docs, size)
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     parts = (1 << PART_BITS) * (1 + (n // RUNS_A_PART >> PART_BITS))
-    steps = _steps(similarity)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lines in _batches(batches):
-            for runs, ids in _rare_runs(lines, table.value, size, similarity):
+            for runs, *held in _rare_runs(lines, table.value, size, similarity):
                 part = (runs % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                runs, ids = (runs[order] >> np.uint64(PART_BITS)).astype(np.uint32), ids[order]
-                held = np.bincount(part, minlength=parts)
-                some, ends = np.flatnonzero(held), np.cumsum(held)
-                cuts = [slice(ends[p] - held[p], ends[p]) for p in some]
-                yield pa.RecordBatch.from_pydict({"part": some, "runs": [runs[c].tobytes() for c in cuts], "ids": [ids[c].tobytes() for c in cuts]}, DEALT)
+                columns = [column[order] for column in ((runs >> np.uint64(PART_BITS)).astype(np.uint32), *held)]
+                ends = np.cumsum(np.bincount(part, minlength=parts))
+                some = np.flatnonzero(np.diff(ends, prepend=0))
+                cuts = [slice(ends[p - 1] if p else 0, ends[p]) for p in some]
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array([c[cut].tobytes() for cut in cuts]) for c in columns)], schema=DEALT)
 
     def meet(dealt: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(dealt["runs"].to_pylist()), np.uint32)
-        ids = np.frombuffer(b"".join(dealt["ids"].to_pylist()), np.uint64)
-        order = np.lexsort((ids, runs))
-        runs, ids = runs[order], ids[order]
-        same = np.append(False, runs[1:] == runs[:-1])
-        fresh = ~(same & np.append(False, ids[1:] == ids[:-1]))
-        runs, ids = runs[fresh], ids[fresh]
-        length = (ids >> np.uint64(56)).astype(np.int64)
-        # Lines on both sides of a gap in length are never alike.
-        starts = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (np.diff(length) > steps)))
-        sizes = np.diff(np.append(starts, len(ids)))
-        ids = ids[np.repeat(sizes > 1, sizes)].view(np.int64)
-        ends = np.append(0, np.cumsum(sizes[sizes > 1]))
-        return pa.table({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
-
-    dealt = docs.select("text").mapInArrow(deal, "part int, runs binary, ids binary")
-    return dealt.groupBy("part").applyInArrow(meet, "lines array<bigint>").groupBy("lines").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _as_long(one: str, other: str, similarity: float) -> Column:
-    """Whether the numbers of words of two lines may differ by no more than the edits allowed."""
-    return F.abs(F.shiftrightunsigned(one, 56) - F.shiftrightunsigned(other, 56)) <= _steps(similarity)
-
+        columns = [np.frombuffer(b"".join(dealt[name].to_pylist()), kind) for name, kind in (("runs", np.uint32), ("ids", np.int64), ("places", np.int32))]
+        # Parts differ in the last bits of their runs.
+        number = np.int64(dealt["part"][0].as_py()) << 32
+        found = [pa.record_batch([pa.array(np.full(len(a), kind, np.int8)), a + number * (kind == MEMBER), b, n], schema=MET) for kind, a, b, n in _met(*columns, similarity)]
+        return pa.Table.from_batches(found, MET)
 
-def _few(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines of small sets, and the number ``n`` of runs that such a set shares."""
-    one = sets.filter(F.size("lines") <= FEW).select("lines", "n", F.explode("lines").alias("a"))
-    pairs = one.select("a", F.explode("lines").alias("b"), "n")
-    return pairs.filter((F.col("a") < F.col("b")) & _as_long("a", "b", similarity))
+    dealt = docs.select("text").mapInArrow(deal, "part int, runs binary, ids binary, places binary")
+    return dealt.groupBy("part").applyInArrow(meet, "kind tinyint, a bigint, b bigint, n int")
 
 
-def _near_heads(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a line and the first of a large set: at most one for each line of a set, however many share the run."""
-    pairs = sets.filter(F.size("lines") > FEW).select(F.col("lines")[0].alias("a"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("b"))
-    return pairs.filter(_as_long("a", "b", similarity)).distinct()
+def _near(met: DataFrame, runs: int) -> DataFrame:
+    """Pairs of lines of small sets that share enough ``runs``, and of a line and the first ones of a large set."""
+    pairs = met.filter(F.col("kind") != MEMBER).groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("kind").alias("kind"))
+    return pairs.filter((F.col("n") >= runs) | (F.col("kind") == HEAD)).select("a", "b")
 
 
-def _near_elsewhere(sets: DataFrame, groups: DataFrame, runs: int, similarity: float) -> DataFrame:
+def _near_elsewhere(met: DataFrame, groups: DataFrame, runs: int, similarity: float) -> DataFrame:
     """Pairs of lines of large sets that share enough ``runs`` and that ``groups`` (``node``, ``root``) does not connect yet."""
-    # Heads have been compared with all lines of their sets.
-    larger = sets.filter(F.size("lines") > FEW).select(F.xxhash64("lines").alias("key"), "n", F.posexplode("lines").alias("at", "line"))
-    rooted = larger.join(groups, F.col("line") == F.col("node"), "left")
-    rooted = stored(rooted.select("key", "n", "at", "line", F.coalesce("root", "line").alias("root")))
+    members = met.filter(F.col("kind") == MEMBER).select(F.col("a").alias("key"), F.col("b").alias("line"), F.col("n").alias("place"))
+    rooted = members.join(groups, F.col("line") == F.col("node"), "left")
+    rooted = stored(rooted.select("key", "line", "place", F.coalesce("root", "line").alias("root")))
     # Only sets with lines of several groups can connect anything else.
     several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("key")
-    left = stored(rooted.filter("at > 0").join(several, "key").select("key", "n", "line", "root"))
-    right = left.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("root").alias("root_b"))
+    left = rooted.join(several, "key")
+    right = rooted.select(F.col("key").alias("key_b"), F.col("line").alias("b"), F.col("place").alias("place_b"), F.col("root").alias("root_b"))
     apart = (F.col("key") == F.col("key_b")) & (F.col("line") < F.col("b")) & (F.col("root") != F.col("root_b"))
-    pairs = left.join(right, apart & _as_long("line", "b", similarity)).select(F.col("line").alias("a"), "b", "n", F.lit(True).alias("large"))
-    both = pairs.union(_few(sets, similarity).select("a", "b", "n", F.lit(False))).groupBy("a", "b")
+    pairs = left.join(right, apart & _reaches("place", "place_b", similarity)).select(F.col("line").alias("a"), "b", F.lit(1).alias("n"), F.lit(True).alias("large"))
+    both = pairs.union(met.filter(F.col("kind") == PAIR).select("a", "b", "n", F.lit(False))).groupBy("a", "b")
     return both.agg(F.sum("n").alias("n"), F.max("large").alias("large")).filter(F.col("large") & (F.col("n") >= runs)).select("a", "b")
 
 
@@ -260,15 +297,14 @@ def _alike(docs: DataFrame, similarity: float) -> DataFrame:
     links in proportion to their number, and no connection is lost.
     """
     size = max(1, min(2, int(0.6 / max(1 - similarity, TINY) + TINY)))
-    sets = stored(_sharing(docs, size, similarity))
-    few = _few(sets, similarity).groupBy("a", "b").agg(F.sum("n").alias("n")).filter(F.col("n") >= size).select("a", "b")
-    near = stored(few.union(_near_heads(sets, similarity)).distinct())
+    met = stored(_sharing(docs, size, similarity))
+    near = stored(_near(met, size))
     compared = near.select(F.explode(F.array("a", "b")).alias("line"))
-    wanted = compared.union(sets.filter(F.size("lines") > FEW).select(F.explode("lines"))).distinct()
+    wanted = compared.union(met.filter(F.col("kind") == MEMBER).select("b")).distinct()
     letters = _letters(docs, stored(wanted))
     links = stored(_verified(near, letters, similarity))
     groups = connected_components(links)
-    more = stored(_verified(_near_elsewhere(sets, groups, size, similarity), letters, similarity))
+    more = stored(_verified(_near_elsewhere(met, groups, size, similarity), letters, similarity))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caregrid.llm.components import connected_components
 from caregrid.llm.decontamination import drop_contaminated, find_contamination
 from caregrid.llm.language import identify_languages
-from caregrid.llm.lines import drop_repeated_lines, find_repeated_lines
+from caregrid.llm.lines import _sharing, drop_repeated_lines, find_repeated_lines
 from caregrid.llm.quality import binomial_tail, judge_quality, text_features
 from caregrid.llm.sanitization import find_personal_data, personal_spans, sanitised
 from caregrid.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates, near_fingerprints
@@ -236,6 +236,14 @@ def test_lines_without_a_match_are_not_written_again(spark, documents):
     assert written() - before < sum(map(len, texts)) / 4
 
 
+def test_lines_that_share_words_at_far_places_are_not_compared(documents):
+    """A made-up line of 50 words, turned by half its length, and moved by three words."""
+    words = [f"w{i}" for i in range(50)]
+    line, turned, moved = (" ".join(x) for x in (words, words[25:] + words[:25], [*words[3:], "x", "y", "z"]))
+    assert _sharing(documents([line, turned]), 2, 0.8).count() == 0
+    assert _sharing(documents([line, moved]), 2, 0.8).select("a", "b").distinct().count() == 1
+
+
 def test_letters_of_any_script_make_words(documents):
     """Made-up lines that differ only in case, signs and spaces between words."""
     texts = ["ÀÉ ñandú 東京 ٣ Σας", "àé -- ÑANDÚ\t東京, ٣ σας!", "àé ñandú 東京 ٤ σας", "___ \u0301 …", "\u0301"]
