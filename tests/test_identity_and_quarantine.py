@@ -5,11 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from caregrid.entities import ENTITIES
+from caregrid.entities import ENCOUNTERS, ENTITIES
 from caregrid.plans import bronze as B
 from caregrid.plans.identity import patient_identity_clusters
 from caregrid.plans.pipeline import silver_refresh
-from caregrid.plans.quarantine import silver_quarantine
+from caregrid.plans.quarantine import set_aside, silver_quarantine
 from caregrid.sources.tables import Warehouse
 
 from helpers import patient_row, row, write_delivery
@@ -94,3 +94,19 @@ def test_every_delivered_row_is_accounted_for(spark, workdir):
     assert stored.count() == 8 and stored.where(F.col("outcome") == "superseded").select("id", "_record_hash").count() == 3
     for e in ENTITIES:
         assert sum(n for (t, _, o), n in got.items() if (t, o) == (e.name, "accepted")) == wh.read("silver", e.silver_table).count()
+
+
+def test_rows_sent_once_are_not_shuffled_to_be_accounted_for(spark, workdir):
+    """However many columns a row has, only its id and patient travel to find what silver left out."""
+    bronze = spark.createDataFrame([], ENCOUNTERS.bronze_schema)
+    patients = spark.createDataFrame([], "patient_id string")
+    small = {"_unknown_encounters": "patient_id string", "_repeated_encounters": "id string"}
+    kept = []
+
+    def keep(name, rows):
+        kept.append(name)
+        assert set(rows.columns) <= {"id", "patient_id"}
+        return spark.createDataFrame([], small[name])
+
+    assert set_aside(bronze, patients, ENCOUNTERS, keep).columns == [*bronze.columns, "outcome"]
+    assert sorted(kept) == ["_repeated_encounters", "_unknown_encounters"]
