@@ -1,8 +1,8 @@
 """Monthly encounter counts and claim costs kept current as encounter deliveries stream in.
 
-A streaming aggregate keeps each encounter's newest delivered version (greatest
-``_batch_id``, then smallest ``_record_hash``, then the remaining columns) and
-appends the versions that a micro-batch touched to a version table. The month
+Each micro-batch appends the newest version it holds of every encounter (greatest
+``_batch_id``, then smallest ``_record_hash``, then the remaining columns) to a
+version table. No other state is kept, which every micro-batch would write again. The month
 totals take the newest version of each encounter from there, drop encounters
 without a silver patient, and are computed like the monthly encounters mart. So a
 resend moves an encounter between months or removes it, a late row updates an old
@@ -53,7 +53,7 @@ def _descending(text: str) -> Column:
 
 
 def newest_versions(bronze: DataFrame) -> DataFrame:
-    """``encounter_id`` and its newest ``version``, for a stream or a table of bronze encounters."""
+    """``encounter_id`` and its newest ``version``, in bronze encounters."""
     rows = require_not_null(conform(bronze, ENCOUNTERS), ENCOUNTERS.required)
     version = F.struct(_descending("_batch_id").alias("age"), "_record_hash", *VERSION_COLUMNS)
     return rows.groupBy("encounter_id").agg(F.min(version).alias("version"))
@@ -71,9 +71,7 @@ def start_monthly_encounter_stream(
     """Start the stream from the encounter files under ``arrivals`` to the table in folder ``versions``."""
     rows = stamp_bronze(read_feed_stream(spark, arrivals, ENCOUNTERS, max_files_per_trigger), ENCOUNTERS)
     writer = (
-        newest_versions(rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda touched, _: touched.write.mode("append").parquet(versions))
+        rows.writeStream.foreachBatch(lambda batch, _: newest_versions(batch).write.mode("append").parquet(versions))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

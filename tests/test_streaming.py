@@ -90,6 +90,15 @@ def test_monthly_stream_equals_batch_totals(spark, workdir):
     assert months == [(1, 1), (2, 1)]
 
 
+def test_monthly_stream_keeps_no_second_copy_of_all_encounters(spark, workdir):
+    """A micro-batch writes its own encounters only, once."""
+    for batch in ("b1", "b2"):
+        write_delivery(f"{workdir}/arrivals", "encounters", batch, [row("encounters", id=f"{batch}-e", patient="p1"), row("encounters", id=f"{batch}-e", patient="p1")])
+        M.start_monthly_encounter_stream(spark, f"{workdir}/versions", f"{workdir}/arrivals", f"{workdir}/ck").awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(f"{workdir}/versions").select("encounter_id").collect()) == ["b1-e", "b2-e"]
+    assert not os.path.exists(f"{workdir}/ck/state")
+
+
 def test_batch_and_stream_loads_share_a_bronze_table_and_late_files_count(spark, workdir):
     landing, arrivals = f"{workdir}/landing", f"{workdir}/arrivals"
     wh = Warehouse(spark, f"{workdir}/wh", prefix="t_mixed")
