@@ -122,13 +122,15 @@ def language_of(text: Column | str, model: DataFrame | LanguageFilter, docs: Dat
             for text in texts:
                 some.append(text.as_py())
                 held += len(some[-1] or "")
-                if held > 250_000:
+                if held > 1_000_000:
                     for out, more in zip((found, scores), shared.value.predict(some), strict=True):
                         out += more
                     some, held = [], 0
             for out, more in zip((found, scores), shared.value.predict(some), strict=True):
                 out += more
             yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            # Python workers live on between tasks and would keep it.
+            pa.default_memory_pool().release_unused()
 
     return predict(text)
 

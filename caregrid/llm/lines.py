@@ -92,6 +92,8 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
         for texts in by_bytes((text.as_py() or "" for text in batch["text"]), 400_000):
             yield batch.slice(start, len(texts)), Lines(texts)
             start += len(texts)
+        # Python workers live on between tasks and would keep it.
+        pa.default_memory_pool().release_unused()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
